@@ -29,11 +29,11 @@ def title_case(col: Column) -> Column:
     """Title case of an already lower-cased text.
 
     ``mary-jane`` becomes ``Mary-Jane``, ``o'dell`` becomes ``O'dell``.
-    Splitting on a zero-width look-behind keeps the delimiters.
+    Splitting on a zero-width look-behind keeps the delimiters; each piece
+    gets its first character upper-cased.
     """
     pieces = F.split(col, _WORD_BREAK)
-    return F.when(col.isNull(), None).otherwise(
-        F.array_join(F.transform(pieces, upper_first), ""))
+    return F.when(col.isNotNull(), F.array_join(F.transform(pieces, upper_first), ""))
 
 
 def capitalize(col: Column) -> Column:

@@ -14,7 +14,15 @@ from staylake.functions.times import parse_instant
 # bounded by the number of countries; the check guards a wrong input.
 MAX_BROADCAST_CODES = 10_000
 
-EMAIL_IN_TEXT = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+# An email-like text: local part, @, domain labels, a dot and 2+ letters.
+# The look-behind and possessive local part only skip start positions inside
+# a run of local-part characters; the leftmost match is unchanged.
+EMAIL_IN_TEXT = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+
+
+def email_in_text(text: Column) -> Column:
+    """First (leftmost, greedy) email-like substring of a text, or null."""
+    return F.when(text.contains("@"), F.regexp_substr(text, F.lit(EMAIL_IN_TEXT)))
 
 
 def with_guest_information(leads: DataFrame) -> DataFrame:
@@ -47,20 +55,37 @@ def guest_identity(leads: DataFrame, blocked: str = DEFAULT_BLOCKED_EMAIL_TEXT)
     return g.select("uid", guest_key(email, phone, first, last).alias("guest_id"))
 
 
-def latest_thread_email(raw_messages: DataFrame) -> DataFrame:
-    """Per thread, the first email-like text of the newest message holding one.
+def thread_lead_summary(raw_messages: DataFrame) -> DataFrame:
+    """One pass over landed messages, grouped by (thread, lead).
 
-    Aggregated with ``max_by`` so a thread holding a large share of all
-    messages is reduced partially on every task before the shuffle.
+    Per group: first and last time, distinct message count, and the email
+    of the group's newest message holding one (with its ordering key), so
+    thread emails can be rolled up from these rows without rescanning
+    messages. Reduced partially before the shuffle, so a thread holding a
+    large share of all messages never gathers in one task.
     """
     m = raw_messages.filter(F.col("thread_uid").isNotNull()).select(
-        "thread_uid", "uid",
+        "thread_uid", "lead_uid", "uid",
         parse_instant(F.col("created_utc_date_time")).alias("ts"),
-        F.regexp_substr(F.from_json("content", schemas.MESSAGE_CONTENT).getField("text"),
-                        F.lit(EMAIL_IN_TEXT)).alias("email"))
-    m = m.filter(F.col("email").isNotNull())
-    newest = F.struct(F.col("ts").isNotNull(), F.col("ts"), F.col("uid"))
-    return m.groupBy("thread_uid").agg(F.max_by("email", newest).alias("email"))
+        email_in_text(F.get_json_object("content", "$.text")).alias("email"))
+    newest = F.when(F.col("email").isNotNull(),
+                    F.struct(F.col("ts").isNotNull().alias("has_ts"), F.col("ts"), F.col("uid")))
+    return m.groupBy("thread_uid", "lead_uid").agg(
+        F.min("ts").alias("created_at"), F.max("ts").alias("last_updated_at"),
+        F.count_distinct("uid").alias("message_count"),
+        F.max(newest).alias("email_order"),
+        F.max_by("email", newest).alias("email"))
+
+
+def thread_emails(summary: DataFrame) -> DataFrame:
+    """Per thread, the email of its newest message holding one (any lead, or none)."""
+    s = summary.filter(F.col("email_order").isNotNull())
+    return s.groupBy("thread_uid").agg(F.max_by("email", F.col("email_order")).alias("email"))
+
+
+def latest_thread_email(raw_messages: DataFrame) -> DataFrame:
+    """Per thread, the first email-like text of the newest message holding one."""
+    return thread_emails(thread_lead_summary(raw_messages))
 
 
 def _bounded_codes(codes: DataFrame) -> DataFrame:

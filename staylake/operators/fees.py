@@ -21,8 +21,22 @@ CLEANING_NAMES = ("Housekeeping fee", "رسوم التنظيف", "رسوم تن
 SERVICE_NAMES = ("رسوم الخدمة",)
 
 
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+def fee_category_sql(name: str) -> str:
+    """SQL of the category of a fee name; first matching rule wins (substrings over-match)."""
+    n = f"lower({name})"
+    return (f"CASE WHEN {n} LIKE '%clean%' OR {name} IN ({_sql_list(CLEANING_NAMES)}) THEN 'CLEANING' "
+            f"WHEN {n} LIKE '%airbnb host service%' THEN 'AIRBNB_SERVICE' "
+            f"WHEN {n} LIKE '%serv%' OR {name} IN ({_sql_list(SERVICE_NAMES)}) THEN 'SERVICE' "
+            f"WHEN {n} LIKE '%pet%' THEN 'PET' "
+            f"WHEN {n} LIKE '%management%' THEN 'MANAGEMENT' ELSE 'OTHER' END")
+
+
 def fee_category(name: Column) -> Column:
-    """Category of a fee name; first matching rule wins (substrings over-match)."""
+    """Category of a fee name column."""
     n = F.lower(name)
     return (F.when(n.contains("clean") | name.isin(*CLEANING_NAMES), "CLEANING")
             .when(n.contains("airbnb host service"), "AIRBNB_SERVICE")
@@ -32,34 +46,28 @@ def fee_category(name: Column) -> Column:
             .otherwise("OTHER"))
 
 
+# Priority of a fee item: 1 locked and positive, 2 editable and positive,
+# 3 locked, 4 anything else. Locked means isEditable is false.
+_PRIORITY_SQL = ("CASE WHEN x.isEditable = false AND x.grossAmount > 0 THEN 1 "
+                 "WHEN x.isEditable = true AND x.grossAmount > 0 THEN 2 "
+                 "WHEN x.isEditable = false THEN 3 ELSE 4 END")
+
+
 def with_fee_items(orders: DataFrame) -> DataFrame:
-    """Add ``fee_items``: otherFees with 0-based position, priority and category."""
-    fees = F.from_json("fees", schemas.ORDER_FEES)
-    items = F.transform(
-        F.coalesce(fees.getField("otherFees"), F.array()),
-        lambda x, i: F.struct(
-            i.alias("position"), x.getField("name").alias("name"),
-            x.getField("grossAmount").alias("amount"),
-            x.getField("isEditable").alias("is_editable")))
-    return orders.withColumn("_fees", fees).withColumn("fee_items", items)
-
-
-def _priority(x: Column) -> Column:
-    locked = x.getField("is_editable") == F.lit(False)
-    editable = x.getField("is_editable") == F.lit(True)
-    positive = x.getField("amount") > 0
-    return (F.when(locked & positive, 1).when(editable & positive, 2)
-            .when(locked, 3).otherwise(4))
-
-
-def kept_fee_items(items: Column) -> Column:
-    """The item of best priority per exact name (nulls one name), lowest position on ties."""
-    ranked = F.transform(items, lambda x: x.withField("priority", F.coalesce(_priority(x), F.lit(4))))
-    return F.filter(ranked, lambda x: ~F.exists(ranked, lambda y: (
-        y.getField("name").eqNullSafe(x.getField("name"))
-        & ((y.getField("priority") < x.getField("priority"))
-           | ((y.getField("priority") == x.getField("priority"))
-              & (y.getField("position") < x.getField("position")))))))
+    """Add ``_fees`` (parsed fees) and ``fee_items``: otherFees with 0-based
+    position, amount, lock flag and priority."""
+    o = orders.withColumn("_fees", F.from_json("fees", schemas.ORDER_FEES))
+    return o.withColumn("fee_items", F.expr(
+        "transform(coalesce(_fees.otherFees, array()), (x, i) -> named_struct("
+        "'position', i, 'name', x.name, 'amount', x.grossAmount, 'is_editable', x.isEditable, "
+        f"'priority', {_PRIORITY_SQL}))"))
+
+
+# An item is kept when no other item of the same exact name (nulls equal)
+# ranks before it: better priority, or equal priority and lower position.
+KEPT_ITEMS_SQL = (
+    "filter(fee_items, x -> NOT exists(fee_items, y -> y.name <=> x.name AND "
+    "(y.priority < x.priority OR (y.priority = x.priority AND y.position < x.position))))")
 
 
 def classify_fees(orders: DataFrame) -> DataFrame:
@@ -73,8 +81,7 @@ def classify_fees(orders: DataFrame) -> DataFrame:
 def dedupe_fees(orders: DataFrame) -> DataFrame:
     """One kept fee item per (order, exact name)."""
     o = with_fee_items(orders)
-    return (o.select(F.col("uid").alias("order_uid"),
-                     F.explode(kept_fee_items(F.col("fee_items"))).alias("f"))
+    return (o.select(F.col("uid").alias("order_uid"), F.explode(F.expr(KEPT_ITEMS_SQL)).alias("f"))
             .select("order_uid", F.col("f.position").alias("position"),
                     F.col("f.name").alias("name"),
                     F.col("f.amount").cast(schemas.MONEY).alias("amount")))
@@ -87,24 +94,19 @@ def fee_total_columns(orders: DataFrame) -> DataFrame:
     total sums non-null amounts and is 0 when there are none.
     """
     o = with_fee_items(orders)
-    kept = F.transform(kept_fee_items(F.col("fee_items")), lambda x: F.struct(
-        fee_category(x.getField("name")).alias("category"), x.getField("amount").alias("amount")))
-    cleaning = F.array(F.struct(F.lit("CLEANING").alias("category"),
-                                F.col("_fees.cleaningFee.grossAmount").alias("amount")))
-    o = o.withColumn("_items", F.concat(cleaning, kept))
-    zero = F.lit(0).cast(schemas.MONEY)
-
-    def total(pred) -> Column:
-        return F.aggregate(F.filter("_items", pred), zero,
-                           lambda acc, x: (acc + F.coalesce(x.getField("amount"), zero)).cast(schemas.MONEY))
-
-    def is_category(cat: str):
-        return lambda x: x.getField("category") == cat
-
-    for cat in FEE_CATEGORIES:
-        o = o.withColumn(cat.lower(), total(is_category(cat)))
-    o = o.withColumn("total_fees", total(lambda x: F.lit(True)))
-    return o.drop("_fees", "fee_items", "_items")
+    items = (f"concat(array(named_struct('category', 'CLEANING', 'amount', _fees.cleaningFee.grossAmount)), "
+             f"transform({KEPT_ITEMS_SQL}, x -> named_struct('category', {fee_category_sql('x.name')}, "
+             "'amount', x.amount)))")
+    o = o.withColumn("_items", F.expr(items))
+    zero = f"cast(0 as {schemas.MONEY})"
+
+    def total(cond: str) -> Column:
+        return F.expr(f"aggregate(filter(_items, x -> {cond}), {zero}, "
+                      f"(acc, x) -> cast(acc + coalesce(x.amount, {zero}) as {schemas.MONEY}))")
+
+    totals = {c.lower(): total(f"x.category = '{c}'") for c in FEE_CATEGORIES}
+    totals["total_fees"] = total("true")
+    return o.withColumns(totals).drop("_fees", "fee_items", "_items")
 
 
 def fee_totals(orders: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from staylake.functions.contacts import (DEFAULT_BLOCKED_EMAIL_TEXT, clean_email
                                          clean_name, clean_phone, guest_key, surrogate_key)
 from staylake.functions.text import capitalize, nullif_empty, strip_ws
 from staylake.functions.times import parse_date, parse_instant, parse_local_date, utc_literal
-from staylake.operators.contacts import latest_thread_email
+from staylake.operators.contacts import thread_emails, thread_lead_summary
 from staylake.operators.conversations import dedupe_messages
 from staylake.operators.fees import fee_total_columns
 from staylake.operators.keys import latest_per_key, round_ratio
@@ -49,17 +49,19 @@ def stg_messages(raw_messages: DataFrame) -> DataFrame:
         F.get(att, 0).getField("uri").alias("first_attachment_uri"))
 
 
-def stg_threads(raw_messages: DataFrame, thread_emails: DataFrame | None = None) -> DataFrame:
-    """Per (thread, lead): first and last time, distinct messages, thread email."""
-    if thread_emails is None:
-        thread_emails = latest_thread_email(raw_messages)
-    m = raw_messages.filter(F.col("thread_uid").isNotNull() & F.col("lead_uid").isNotNull())
-    m = m.withColumn("ts", parse_instant(F.col("created_utc_date_time")))
-    agg = m.groupBy(F.col("thread_uid").alias("thread_id"), F.col("lead_uid").alias("lead_id")).agg(
-        F.min("ts").alias("created_at"), F.max("ts").alias("last_updated_at"),
-        F.count_distinct("uid").alias("message_count"))
-    emails = thread_emails.select(F.col("thread_uid").alias("thread_id"), "email")
-    return agg.join(emails, "thread_id", "left").select(
+def stg_threads(raw_messages: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+    """Per (thread, lead): first and last time, distinct messages, thread email.
+
+    ``summary`` is :func:`thread_lead_summary` of the same messages; the
+    thread email also sees messages that have no lead.
+    """
+    if summary is None:
+        summary = thread_lead_summary(raw_messages)
+    emails = thread_emails(summary).select(F.col("thread_uid").alias("thread_id"), "email")
+    per_lead = summary.filter(F.col("lead_uid").isNotNull()).select(
+        F.col("thread_uid").alias("thread_id"), F.col("lead_uid").alias("lead_id"),
+        "created_at", "last_updated_at", "message_count")
+    return per_lead.join(emails, "thread_id", "left").select(
         "thread_id", "lead_id", "email", "created_at", "last_updated_at", "message_count")
 
 

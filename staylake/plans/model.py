@@ -27,9 +27,13 @@ class RentalModel:
         self.data_dir = data_dir
         self.as_of = as_of
         self.blocked = blocked_email_text
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """A landed table, read once per model (the footer read is not free)."""
+        if name not in self._raw:
+            self._raw[name] = read_table(self.spark, self.data_dir, name)
+        return self._raw[name]
 
     @cached_property
     def responses(self) -> DataFrame:
@@ -48,9 +52,13 @@ class RentalModel:
     def deduped_messages(self) -> DataFrame:
         return conversations.dedupe_messages(self.raw("raw_messages"))
 
+    @cached_property
+    def thread_summary(self) -> DataFrame:
+        return contacts.thread_lead_summary(self.raw("raw_messages"))
+
     @cached_property
     def thread_emails(self) -> DataFrame:
-        return contacts.latest_thread_email(self.raw("raw_messages"))
+        return contacts.thread_emails(self.thread_summary)
 
     @cached_property
     def stg_messages(self) -> DataFrame:
@@ -58,7 +66,7 @@ class RentalModel:
 
     @cached_property
     def stg_threads(self) -> DataFrame:
-        return staging.stg_threads(self.raw("raw_messages"), self.thread_emails)
+        return staging.stg_threads(self.raw("raw_messages"), self.thread_summary)
 
     @cached_property
     def thread_activity(self) -> DataFrame:
