@@ -62,8 +62,7 @@ def unwrap_pages(responses: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- cursor chains
 
-def page_chains(responses: DataFrame, endpoint: str = "leads", selector: str = "leads",
-                checkpoint: bool = True) -> DataFrame:
+def page_chains(responses: DataFrame, endpoint: str = "leads", selector: str = "leads") -> DataFrame:
     """Rebuild cursor-paged request chains and report each chain.
 
     A chain starts at a page with no request cursor; a page's successor is
@@ -71,6 +70,8 @@ def page_chains(responses: DataFrame, endpoint: str = "leads", selector: str = "
     resolved by pointer jumping: every round each page adds the summary of
     the segment behind its current jump target and jumps twice as far, so
     a chain of n pages needs about log2(n) join rounds, whatever its length.
+    Each round joins the frame with itself, so it is checkpointed (to the
+    session's checkpoint folder) to keep the plan from doubling.
     """
     pages = responses.filter(F.col("endpoint") == endpoint)
     body = F.from_json("body", f"struct<{selector}:array<string>,_paging:struct<_nextCursor:string>>")
@@ -109,7 +110,7 @@ def page_chains(responses: DataFrame, endpoint: str = "leads", selector: str = "
             (F.col("records") + F.coalesce("_records", F.lit(0))).alias("records"),
             (F.col("ok") & F.coalesce("_ok", F.lit(True))).alias("ok"),
             F.when(hop, F.col("_last")).otherwise(F.col("last")).alias("last"), "is_start")
-        cur = cur.checkpoint() if checkpoint else cur.cache()
+        cur = cur.checkpoint()
     starts = cur.filter("is_start")
     complete = F.col("ok") & F.col("last.next").isNull()
     return starts.select(F.col("response_id").alias("first_response_id"),
