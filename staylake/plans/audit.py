@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from staylake.operators import audit, ingest
 from staylake.plans import loads
-from staylake.plans.ingestion import lead_cursor
 from staylake.sources.api import read_responses
 from staylake.sources.tables import RAW_TABLES, read_table
 
@@ -29,9 +28,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     if aborted:
         processed = spark.range(1).select(F.lit(0).cast("bigint").alias("n"))
     else:
-        recs = ingest.lead_records(responses).select("updated_at")
-        processed = ingest.incremental_since(recs, "updated_at", lead_cursor(spark, data_dir)) \
-            .agg(F.count(F.lit(1)).alias("n"))
+        processed = loads.kept_lead_records(spark, data_dir, responses).agg(F.count(F.lit(1)).alias("n"))
     leads = audit.load_audit("leads", leads_raw.agg(F.count_distinct("uid")), processed,
                              lead_out.agg(F.count(F.lit(1))))
     msgs_raw = read_table(spark, data_dir, "raw_messages")

@@ -17,9 +17,9 @@ from staylake.functions.times import parse_date, parse_instant
 from staylake.operators import enrich, ingest, sync
 from staylake.operators.keys import latest_per_key
 from staylake.plans.ingestion import (BACKFILL_END, BACKFILL_START, CHANGED_SINCE, TODAY,
-                                      fetch_successes, lead_cursor)
+                                      fetch_successes)
 from staylake.session import ensure_utc, run_folder
-from staylake.sources.api import SELECTORS, ok_responses, read_responses, records
+from staylake.sources.api import read_responses, records
 from staylake.sources.tables import current_rows, read_table, try_read_table
 
 
@@ -35,6 +35,19 @@ def _any(df: DataFrame) -> bool:
     return bool(df.limit(1).count())
 
 
+def current_lead_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row frame: the greatest update time over the current version of each lead."""
+    current = current_rows(read_table(spark, data_dir, "raw_leads"))
+    times = current.select(parse_instant(F.get_json_object("metadata", "$.updatedUtcDateTime")).alias("t"))
+    return ingest.high_water_mark(times, "t")
+
+
+def kept_lead_records(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataFrame:
+    """Landed lead records updated at or after the current lead mark."""
+    recs = ingest.lead_records(responses)
+    return ingest.incremental_since(recs, "updated_at", current_lead_mark(spark, data_dir)).drop("new_mark")
+
+
 def _lead_batch_order():
     return [F.col("updated_at").desc_nulls_last(), F.col("response_id").desc(), F.col("position").desc()]
 
@@ -57,12 +70,10 @@ def hourly_lead_load(spark: SparkSession, data_dir: str) -> DataFrame:
     if aborted:
         merged = existing.withColumn("from_batch", F.lit(False))
     else:
-        mark = lead_cursor(spark, data_dir)
-        batch = ingest.lead_records(responses).select(
+        batch = kept_lead_records(spark, data_dir, responses).select(
             "response_id", "position", F.col("rec.uid").alias("uid"),
             F.col("rec.propertyUid").alias("property_uid"), F.col("rec.status").alias("status"),
             F.col("rec.assignee").alias("assignee"), "updated_at")
-        batch = ingest.incremental_since(batch, "updated_at", mark).drop("new_mark")
         details = enrich.lead_details(responses)
         is_incomplete = F.col("assignee").isNotNull() & F.col("assignee.uid").isNull()
         batch = batch.join(details, batch["uid"] == details["_detail_uid"], "left")
@@ -87,9 +98,8 @@ def hourly_lead_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- orders & transactions
 
 def changed_lead_ids(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataFrame:
-    recs = ingest.lead_records(responses).select(F.col("rec.uid").alias("uid"), "updated_at")
-    kept = ingest.incremental_since(recs, "updated_at", lead_cursor(spark, data_dir))
-    return kept.select("uid").filter(F.col("uid").isNotNull()).distinct()
+    kept = kept_lead_records(spark, data_dir, responses)
+    return kept.select(F.col("rec.uid").alias("uid")).filter(F.col("uid").isNotNull()).distinct()
 
 
 def lead_order_fanout_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,6 +288,3 @@ def review_sync_load(spark: SparkSession, data_dir: str, today: str = TODAY) ->
     _write(sync.advance_sync_state(state, answered, today), f"{out}/state/sync_state")
     return table
 
-
-__all__ = ["hourly_lead_load", "lead_order_fanout_load", "message_history_load", "daily_property_load",
-           "calendar_sync_load", "review_sync_load", "SELECTORS", "ok_responses"]
