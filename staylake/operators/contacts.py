@@ -88,17 +88,25 @@ def latest_thread_email(raw_messages: DataFrame) -> DataFrame:
     return thread_emails(thread_lead_summary(raw_messages))
 
 
-def _bounded_codes(codes: DataFrame) -> DataFrame:
+def _codes_by_calling_code(codes: DataFrame) -> DataFrame:
     """One row per calling code: the first country by name, and its pattern."""
     per_code = codes.groupBy("calling_code").agg(
         F.min_by(F.struct("country_name", "expected_regex"), F.col("country_name")).alias("c"))
-    per_code = per_code.select("calling_code", F.col("c.country_name").alias("country_name"),
-                               F.col("c.expected_regex").alias("expected_regex"),
-                               F.length("calling_code").alias("code_len"))
-    n = per_code.count()
-    if n > MAX_BROADCAST_CODES:
-        raise ValueError(f"calling-code lookup has {n} rows; expected at most {MAX_BROADCAST_CODES}")
-    return per_code
+    return per_code.select("calling_code", F.col("c.country_name").alias("country_name"),
+                           F.col("c.expected_regex").alias("expected_regex"),
+                           F.length("calling_code").alias("code_len"))
+
+
+def _checked_code_lengths(lookup: DataFrame) -> list[int]:
+    """Size check of the lookup before it is broadcast, and its code lengths.
+
+    One small aggregate over the seed: the row count must stay within
+    ``MAX_BROADCAST_CODES``; code lengths are at most a few digits.
+    """
+    stats = lookup.agg(F.count(F.lit(1)).alias("n"), F.max("code_len").alias("longest")).first()
+    if stats["n"] > MAX_BROADCAST_CODES:
+        raise ValueError(f"calling-code lookup has {stats['n']} rows; expected at most {MAX_BROADCAST_CODES}")
+    return list(range(1, (stats["longest"] or 0) + 1))
 
 
 def phone_country(phones: DataFrame, codes: DataFrame, phone_col: str = "phone") -> DataFrame:
@@ -108,8 +116,8 @@ def phone_country(phones: DataFrame, codes: DataFrame, phone_col: str = "phone")
     every candidate prefix length is resolved with a broadcast equi-join:
     no shuffle of the phones and no cross join.
     """
-    lookup = _bounded_codes(codes).cache()
-    lengths = sorted(r[0] for r in lookup.select("code_len").distinct().collect())
+    lookup = _codes_by_calling_code(codes)
+    lengths = _checked_code_lengths(lookup)
     out = phones
     digits = F.regexp_replace(F.col(phone_col), r"^\+", "")
     starts_plus = F.col(phone_col).startswith("+")
@@ -122,19 +130,15 @@ def phone_country(phones: DataFrame, codes: DataFrame, phone_col: str = "phone")
                                                  F.substring(digits, 1, k)))
         out = out.join(side, out[f"_pre{k}"] == side[f"_code{k}"], "left")
     longest_first = sorted(lengths, reverse=True)
-    code = F.coalesce(*[F.col(f"_code{k}") for k in longest_first])
-    country = F.coalesce(*[F.when(F.col(f"_code{k}").isNotNull(), F.col(f"_country{k}"))
-                           for k in longest_first])
-    regex_found = F.coalesce(*[F.when(F.col(f"_code{k}").isNotNull(),
-                                      F.struct(F.col(f"_regex{k}").alias("r")))
-                               for k in longest_first])
-    out = out.withColumn("calling_code", code).withColumn("country_name", country) \
-        .withColumn("expected_regex", regex_found.getField("r"))
-    out = out.withColumn("local_number", F.when(
+    found = F.coalesce(*[F.when(F.col(f"_code{k}").isNotNull(), F.struct(
+        F.col(f"_code{k}").alias("code"), F.col(f"_country{k}").alias("country"),
+        F.col(f"_regex{k}").alias("regex"))) for k in longest_first])
+    out = out.withColumn("_found", found).select(
+        *[c for c in phones.columns], F.col("_found.code").alias("calling_code"),
+        F.col("_found.country").alias("country_name"), F.col("_found.regex").alias("expected_regex"))
+    return out.withColumn("local_number", F.when(
         F.col("calling_code").isNotNull(),
         F.expr(f"substring({phone_col}, length(calling_code) + 2)")))
-    drop = [c for k in lengths for c in (f"_pre{k}", f"_code{k}", f"_country{k}", f"_regex{k}")]
-    return out.drop(*drop)
 
 
 def validity(phone, calling_code, expected_regex, local_number):
