@@ -18,6 +18,19 @@ from staylake.operators.keys import round_ratio
 # Bucket for messages whose time does not parse: sorts before every day.
 _NO_TIME_DAY = "0001-01-01"
 
+# Versions of one message can tie on (time, uid) while differing in lead,
+# sender or text; these break the tie, nulls first, so the order is total.
+TIE_BREAK = ("lead_uid", "sender_type", "text")
+
+
+def _tie_break(df: DataFrame) -> list[str]:
+    return [c for c in TIE_BREAK if c in df.columns]
+
+
+def _order_key(ties: list[str]):
+    """Struct whose maximum is the last message in thread order."""
+    return F.struct(F.col("ts").isNotNull(), F.col("ts"), F.col("uid"), *[F.col(c) for c in ties])
+
 
 def dedupe_messages(raw_messages: DataFrame) -> DataFrame:
     """Keep each message's earliest load.
@@ -42,7 +55,7 @@ def thread_activity(messages: DataFrame) -> DataFrame:
     ``sender_type`` and ``created_utc_date_time``.
     """
     m = messages.withColumn("ts", parse_instant(F.col("created_utc_date_time")))
-    newest = F.struct(F.col("ts").isNotNull(), F.col("ts"), F.col("uid"))
+    newest = _order_key(_tie_break(m))
     return m.groupBy("thread_uid").agg(
         F.count(F.lit(1)).alias("message_count"),
         F.max("ts").alias("last_message_at"),
@@ -52,20 +65,22 @@ def thread_activity(messages: DataFrame) -> DataFrame:
 def response_pairs(messages: DataFrame) -> DataFrame:
     """Each message with the sender and time of the message before it in its thread.
 
-    Order within a thread: time (unparseable first), then uid. The scan is
+    Order within a thread: time (unparseable first), then uid, then
+    :data:`TIE_BREAK` (nulls first). The scan is
     partitioned by (thread, day); the first message of a day takes the last
     message of the thread's previous non-empty day from a per-day summary.
     """
+    ties = _tie_break(messages)
     m = messages.select(
-        "thread_uid", "uid", "sender_type",
+        "thread_uid", "uid", *dict.fromkeys(["sender_type", *ties]),
         parse_instant(F.col("created_utc_date_time")).alias("ts"))
     m = m.withColumn("day", F.coalesce(F.to_date("ts"), F.lit(_NO_TIME_DAY).cast("date")))
-    order = [F.col("ts").asc_nulls_first(), F.col("uid").asc_nulls_first()]
+    order = [F.col(c).asc_nulls_first() for c in ("ts", "uid", *ties)]
     w = Window.partitionBy("thread_uid", "day").orderBy(*order)
     m = (m.withColumn("prev_sender", F.lag("sender_type").over(w))
          .withColumn("prev_ts", F.lag("ts").over(w))
          .withColumn("first_of_day", F.row_number().over(w) == 1))
-    latest = F.struct(F.col("ts").isNotNull(), F.col("ts"), F.col("uid"))
+    latest = _order_key(ties)
     days = m.groupBy("thread_uid", "day").agg(
         F.max_by(F.struct(F.col("sender_type").alias("s"), F.col("ts").alias("t")), latest).alias("last"))
     days = days.withColumn("carry", F.lag("last").over(
@@ -75,7 +90,7 @@ def response_pairs(messages: DataFrame) -> DataFrame:
                          .otherwise(F.col("prev_sender")))
             .withColumn("prev_ts", F.when(F.col("first_of_day"), F.col("carry.t"))
                         .otherwise(F.col("prev_ts")))
-            .drop("carry", "first_of_day", "day"))
+            .drop("carry", "first_of_day", "day", *[c for c in ties if c != "sender_type"]))
 
 
 def response_times(messages: DataFrame) -> DataFrame:

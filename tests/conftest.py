@@ -29,9 +29,10 @@ def spark() -> SparkSession:
     yield s
 
 
-@pytest.fixture(scope="session")
-def sf_small() -> str:
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf_small(request) -> str:
+    """The small scale and the copy with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)
 
 
 @pytest.fixture(scope="session")
