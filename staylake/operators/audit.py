@@ -40,25 +40,28 @@ def table_counts(spark: SparkSession, data_dir: str, tables: list[str]) -> DataF
 def load_audit(name: str, before: DataFrame, processed: DataFrame, after: DataFrame) -> DataFrame:
     """Inserted = max(0, after - before); updated = max(0, processed - inserted).
 
-    Each input is a one-row frame with a single count column.
+    Each input is a one-row frame with a single count column; the three
+    are tagged, unioned and folded by one aggregate (no join).
     """
-    b = before.select(F.col(before.columns[0]).alias("before_rows"), F.lit(1).alias("_k"))
-    p = processed.select(F.col(processed.columns[0]).alias("processed"), F.lit(1).alias("_k"))
-    a = after.select(F.col(after.columns[0]).alias("after_rows"), F.lit(1).alias("_k"))
-    j = b.join(F.broadcast(p), "_k").join(F.broadcast(a), "_k")
+    parts = [df.select(F.lit(tag).alias("m"), F.col(df.columns[0]).cast("bigint").alias("v"))
+             for tag, df in (("before", before), ("processed", processed), ("after", after))]
+    both = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    row = both.agg(*[F.max(F.when(F.col("m") == tag, F.col("v"))).alias(f"{tag}_rows" if tag != "processed" else tag)
+                     for tag in ("before", "processed", "after")])
     inserted = F.greatest(F.lit(0), F.col("after_rows") - F.col("before_rows"))
-    return j.select(F.lit(name).alias("table_name"), "before_rows", "processed", "after_rows",
-                    inserted.cast("bigint").alias("inserted"),
-                    F.greatest(F.lit(0), F.col("processed") - inserted).cast("bigint").alias("updated"))
+    return row.select(F.lit(name).alias("table_name"), "before_rows", "processed", "after_rows",
+                      inserted.cast("bigint").alias("inserted"),
+                      F.greatest(F.lit(0), F.col("processed") - inserted).cast("bigint").alias("updated"))
 
 
 def enrichment_coverage(leads: DataFrame, ledger: DataFrame, endpoint: str = "lead_detail") -> DataFrame:
-    lc = leads.agg(F.count_distinct("uid").alias("lead_count"), F.lit(1).alias("_k"))
-    ls = ledger.filter(F.col("endpoint") == endpoint).agg(
-        F.count_distinct("uid").alias("ledger_size"), F.lit(1).alias("_k"))
-    j = lc.join(F.broadcast(ls), "_k")
-    return j.select("lead_count", "ledger_size",
-                    (F.col("lead_count") - F.col("ledger_size")).alias("not_enriched"))
+    """Ledger size and how many leads it does not cover, from one aggregate."""
+    both = leads.select(F.lit("lead").alias("src"), "uid").unionByName(
+        ledger.filter(F.col("endpoint") == endpoint).select(F.lit("ledger").alias("src"), "uid"))
+    counts = both.agg(F.count_distinct(F.when(F.col("src") == "lead", F.col("uid"))).alias("lead_count"),
+                      F.count_distinct(F.when(F.col("src") == "ledger", F.col("uid"))).alias("ledger_size"))
+    return counts.select("lead_count", "ledger_size",
+                         (F.col("lead_count") - F.col("ledger_size")).alias("not_enriched"))
 
 
 def api_usage(responses: DataFrame) -> DataFrame:

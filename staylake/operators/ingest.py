@@ -22,13 +22,6 @@ from staylake.sources.api import SELECTORS, ok_responses, records
 DEFAULT_MARK = "2020-01-01T00:00:00Z"
 
 
-def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a single-row frame to every row (broadcast equi-join)."""
-    left = df.withColumn("_one", F.lit(1))
-    right = F.broadcast(one_row.limit(1).withColumn("_one", F.lit(1)))
-    return left.join(right, "_one", "inner").drop("_one")
-
-
 # ---------------------------------------------------------------- unwrapping
 
 def unwrap_pages(responses: DataFrame) -> DataFrame:
@@ -213,23 +206,33 @@ def ingest_filters(responses: DataFrame, dropped_locale: str = "en-US") -> DataF
 
 # ---------------------------------------------------------------- incremental selection
 
-def high_water_mark(times: DataFrame, col: str, default: str = DEFAULT_MARK) -> DataFrame:
-    """One-row frame: the greatest time in ``col``, or ``default``."""
-    return times.agg(F.coalesce(F.max(col), utc_literal(default)).alias("mark"))
+def high_water_mark(times: DataFrame, col: str, default: str = DEFAULT_MARK):
+    """The greatest time in ``col``, or ``default``: the stored cursor of a load.
+
+    A cursor is one value of state, read once per load by a single
+    aggregate; it then filters the batch as a literal.
+    """
+    value = times.agg(F.max(col).alias("mark")).first()["mark"]
+    if value is None:
+        value = times.sparkSession.range(1).select(utc_literal(default).alias("d")).first()["d"]
+    return value
+
+
+def since_mark(batch: DataFrame, ts_col: str, mark) -> DataFrame:
+    """Rows at or after the mark (inclusive); unparseable or missing times drop."""
+    return batch.filter(F.col(ts_col).isNotNull() & (F.col(ts_col) >= F.lit(mark)))
 
 
-def incremental_since(batch: DataFrame, ts_col: str, mark: DataFrame) -> DataFrame:
-    """Rows at or after the mark (inclusive), with ``new_mark`` on every row.
+def incremental_since(batch: DataFrame, ts_col: str, mark) -> DataFrame:
+    """Rows at or after the mark, with ``new_mark`` on every row.
 
-    Unparseable or missing times are dropped. ``new_mark`` is the greatest
-    of the mark and every kept time.
+    ``new_mark`` is the greatest of the mark and every kept time: the
+    cursor the load stores after writing.
     """
-    b = attach_scalar(batch, mark)
-    kept = b.filter(F.col(ts_col).isNotNull() & (F.col(ts_col) >= F.col("mark")))
-    newest = kept.agg(F.max(ts_col).alias("_max"))
-    newest = attach_scalar(newest, mark).select(
-        F.greatest(F.col("mark"), F.coalesce(F.col("_max"), F.col("mark"))).alias("new_mark"))
-    return attach_scalar(kept.drop("mark"), newest)
+    kept = since_mark(batch, ts_col, mark)
+    newest = kept.agg(F.max(ts_col).alias("m")).first()["m"]
+    new_mark = mark if newest is None or newest < mark else newest
+    return kept.withColumn("new_mark", F.lit(new_mark).cast("timestamp"))
 
 
 def lead_records(responses: DataFrame) -> DataFrame:

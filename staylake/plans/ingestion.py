@@ -55,8 +55,8 @@ def ingest_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_filters(read_responses(spark, data_dir))
 
 
-def lead_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row frame: the lead high-water mark of the landed lead table."""
+def _lead_cursor(spark: SparkSession, data_dir: str):
+    """The lead high-water mark over every landed lead row."""
     leads = read_table(spark, data_dir, "raw_leads")
     times = leads.select(parse_instant(F.get_json_object("metadata", "$.updatedUtcDateTime")).alias("t"))
     return ingest.high_water_mark(times, "t")
@@ -66,7 +66,7 @@ def incremental_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lead records at or after the stored mark, and the new mark."""
     recs = ingest.lead_records(read_responses(spark, data_dir)).select(
         "response_id", "position", F.col("rec.uid").alias("uid"), "updated_at")
-    return ingest.incremental_since(recs, "updated_at", lead_cursor(spark, data_dir))
+    return ingest.incremental_since(recs, "updated_at", _lead_cursor(spark, data_dir))
 
 
 def changed_threads(spark: SparkSession, data_dir: str, since: str = CHANGED_SINCE) -> DataFrame:

@@ -35,8 +35,8 @@ def _any(df: DataFrame) -> bool:
     return bool(df.limit(1).count())
 
 
-def current_lead_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row frame: the greatest update time over the current version of each lead."""
+def current_lead_mark(spark: SparkSession, data_dir: str):
+    """The greatest update time over the current version of each lead."""
     current = current_rows(read_table(spark, data_dir, "raw_leads"))
     times = current.select(parse_instant(F.get_json_object("metadata", "$.updatedUtcDateTime")).alias("t"))
     return ingest.high_water_mark(times, "t")
@@ -45,7 +45,7 @@ def current_lead_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def kept_lead_records(spark: SparkSession, data_dir: str, responses: DataFrame) -> DataFrame:
     """Landed lead records updated at or after the current lead mark."""
     recs = ingest.lead_records(responses)
-    return ingest.incremental_since(recs, "updated_at", current_lead_mark(spark, data_dir)).drop("new_mark")
+    return ingest.since_mark(recs, "updated_at", current_lead_mark(spark, data_dir))
 
 
 def _lead_batch_order():
@@ -191,7 +191,7 @@ def changed_properties(spark: SparkSession, data_dir: str, responses: DataFrame)
         current.select(parse_instant(F.col("updated_utc_date_time")).alias("t")), "t")
     recs = records(responses, "properties", schemas.PROPERTY_RECORD).withColumn(
         "updated_at", parse_instant(F.col("rec.updatedUtcDateTime")))
-    return ingest.incremental_since(recs, "updated_at", mark).drop("new_mark")
+    return ingest.since_mark(recs, "updated_at", mark)
 
 
 def daily_property_load(spark: SparkSession, data_dir: str) -> DataFrame:

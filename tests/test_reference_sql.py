@@ -16,7 +16,7 @@ JOB_MODULES = ["contacts", "orders", "conversations", "staging", "marts", "repor
 def job(name: str):
     for mod in JOB_MODULES:
         m = importlib.import_module(f"staylake.plans.{mod}")
-        if hasattr(m, name):
+        if hasattr(m, name) and not name.startswith("_"):
             return getattr(m, name)
     raise KeyError(name)
 
