@@ -20,7 +20,12 @@ _NO_TIME_DAY = "0001-01-01"
 
 # Versions of one message can tie on (time, uid) while differing in lead,
 # sender or text; these break the tie, nulls first, so the order is total.
-TIE_BREAK = ("lead_uid", "sender_type", "text")
+# The text enters as its MD5 so whole texts are never shuffled or sorted.
+TIE_BREAK = ("lead_uid", "sender_type", "text_key")
+
+
+def _with_text_key(df: DataFrame) -> DataFrame:
+    return df.withColumn("text_key", F.md5(F.col("text"))).drop("text") if "text" in df.columns else df
 
 
 def _tie_break(df: DataFrame) -> list[str]:
@@ -54,7 +59,7 @@ def thread_activity(messages: DataFrame) -> DataFrame:
     ``messages``: de-duplicated rows with ``thread_uid``, ``uid``,
     ``sender_type`` and ``created_utc_date_time``.
     """
-    m = messages.withColumn("ts", parse_instant(F.col("created_utc_date_time")))
+    m = _with_text_key(messages).withColumn("ts", parse_instant(F.col("created_utc_date_time")))
     newest = _order_key(_tie_break(m))
     return m.groupBy("thread_uid").agg(
         F.count(F.lit(1)).alias("message_count"),
@@ -70,6 +75,7 @@ def response_pairs(messages: DataFrame) -> DataFrame:
     partitioned by (thread, day); the first message of a day takes the last
     message of the thread's previous non-empty day from a per-day summary.
     """
+    messages = _with_text_key(messages)
     ties = _tie_break(messages)
     m = messages.select(
         "thread_uid", "uid", *dict.fromkeys(["sender_type", *ties]),

@@ -1,5 +1,5 @@
 -- Staff response minutes: AGENCY message right after a GUEST message in thread order
--- (time, uid, then lead, sender and text with nulls first).
+-- (time, uid, then lead, sender and the MD5 of the text, nulls first).
 WITH d AS (
     SELECT uid, thread_uid, lead_uid, created_utc_date_time, sender_type, json_extract_string(content, '$.text') AS text
     FROM raw_messages
@@ -12,7 +12,7 @@ WITH d AS (
 ), p AS (
     SELECT *, lag(sender_type) OVER w AS prev_sender, lag(ts) OVER w AS prev_ts
     FROM m WINDOW w AS (PARTITION BY thread_uid ORDER BY ts ASC NULLS FIRST, uid ASC NULLS FIRST,
-                        lead_uid ASC NULLS FIRST, sender_type ASC NULLS FIRST, text ASC NULLS FIRST)
+                        lead_uid ASC NULLS FIRST, sender_type ASC NULLS FIRST, md5(text) ASC NULLS FIRST)
 ), r AS (
     SELECT thread_uid, CAST(floor((epoch(ts) - epoch(prev_ts)) / 60) AS BIGINT) AS minutes
     FROM p WHERE sender_type = 'AGENCY' AND prev_sender = 'GUEST' AND ts IS NOT NULL AND prev_ts IS NOT NULL

@@ -13,5 +13,5 @@ SELECT thread_uid, COUNT(*) AS message_count, MAX(ts) AS last_message_at,
        arg_max_null(sender_type, (ts IS NOT NULL, coalesce(ts, TIMESTAMPTZ '0001-01-01 00:00:00+00'), uid,
                                   lead_uid IS NOT NULL, coalesce(lead_uid, ''),
                                   sender_type IS NOT NULL, coalesce(sender_type, ''),
-                                  text IS NOT NULL, coalesce(text, ''))) AS last_sender
+                                  text IS NOT NULL, coalesce(md5(text), ''))) AS last_sender
 FROM m GROUP BY thread_uid
