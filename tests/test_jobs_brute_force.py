@@ -197,3 +197,164 @@ def test_changed_threads_and_incremental_since(spark, sf_small):
     got = {(r.response_id, r.position): (r.uid, r.updated_at, r.new_mark)
            for r in ingestion.incremental_since(spark, sf_small).collect()}
     assert got == {k: (u, t, new_mark) for k, (u, t) in kept.items()}
+
+
+def test_lead_order_fanout_load(spark, sf_small):
+    responses = brute.table(sf_small, "api_responses")
+    mark = _lead_mark(sf_small)
+    changed = set()
+    for _, _, rec in brute.records(responses, "leads", "leads"):
+        ts = brute.instant((rec.get("metadata") or {}).get("updatedUtcDateTime"))
+        if ts is not None and ts >= mark and rec.get("uid") is not None:
+            changed.add(rec["uid"])
+    expected = {}
+    for r in brute.current(brute.table(sf_small, "raw_orders")):
+        expected[("order", r["uid"])] = (r["lead_uid"], r["total_amount"], False)
+    for r in brute.current(brute.table(sf_small, "raw_transactions")):
+        expected[("transaction", r["uid"])] = (r["order_uid"], r["amount"], False)
+
+    def merge(kind, endpoint, selector, parents, amount_key):
+        best = {}
+        for resp, pos, rec in brute.records(responses, endpoint, selector):
+            if resp["parent_key"] in parents and rec.get("uid") is not None:
+                k = (kind, rec["uid"])
+                if k not in best or (resp["response_id"], pos) > best[k][0]:
+                    amount = rec.get(amount_key)
+                    best[k] = ((resp["response_id"], pos),
+                               (resp["parent_key"], None if amount is None else Decimal(str(amount)), True))
+        expected.update({k: v for k, (_, v) in best.items()})
+        return {k[1] for k in best}
+
+    orders = merge("order", "orders", "orders", changed, "totalAmount")
+    merge("transaction", "transactions", "transactions", orders, "amount")
+    got = {(r.kind, r.uid): (r.parent_uid, r.amount, r.from_batch)
+           for r in loads.lead_order_fanout_load(spark, sf_small).collect()}
+    assert got == expected
+
+
+def test_daily_property_load(spark, sf_small):
+    responses = brute.table(sf_small, "api_responses")
+    times = [brute.instant(r["updated_utc_date_time"]) for r in brute.current(brute.table(sf_small, "raw_properties"))]
+    mark = max([t for t in times if t is not None], default=brute.dt.datetime(2020, 1, 1))
+    changed = set()
+    for _, _, rec in brute.records(responses, "properties", "properties"):
+        ts = brute.instant(rec.get("updatedUtcDateTime"))
+        if ts is not None and ts >= mark and rec.get("uid") is not None:
+            changed.add(rec["uid"])
+    expected = {("properties", p): 1 for p in changed}
+    arrays = {"property_amenities": "amenities", "property_rules": "propertyRules",
+              "property_descriptions": "propertyDescriptions", "property_channel_links": "channelLinks"}
+    for r in responses:
+        if r["status"] != 200 or r["body"] is None or r["parent_key"] not in changed:
+            continue
+        body = brute.loads(r["body"])
+        ep = r["endpoint"]
+        if ep in arrays:
+            items = body.get(arrays[ep]) or []
+            if ep == "property_descriptions":
+                items = [i for i in items if i.get("locale") != "en-US"]
+        elif ep == "property_owner":
+            items = [body["propertyOwner"]] if body.get("propertyOwner") is not None else []
+        elif ep == "booking_settings":
+            items = [body] if body.get("hotelId") is not None else []
+        elif ep == "booking_status":
+            items = [body]
+        else:
+            continue
+        if items:
+            expected[(ep, r["parent_key"])] = expected.get((ep, r["parent_key"]), 0) + len(items)
+    got = {(r.resource, r.property_uid): r.records for r in loads.daily_property_load(spark, sf_small).collect()}
+    assert got == expected
+
+
+def test_thread_messages_and_unwrap(spark, sf_small):
+    responses = brute.table(sf_small, "api_responses")
+    latest = {}
+    for resp, pos, rec in brute.records(responses, "threads", "threads"):
+        ts = brute.instant(rec.get("lastUpdateDate"))
+        key = (ts is not None, ts or brute.dt.datetime.min, resp["response_id"], pos)
+        if rec["uid"] not in latest or key > latest[rec["uid"]][0]:
+            leads = [p for p in rec.get("participants") or [] if p.get("participantType") == "LEAD"]
+            latest[rec["uid"]] = (key, leads[0]["participantUid"] if leads else None)
+    expected = {}
+    for resp, pos, rec in brute.records(responses, "messages", "messages"):
+        lead = latest.get(resp["parent_key"], (None, None))[1]
+        if lead is None:
+            continue
+        k = (rec.get("uid"), resp["parent_key"])
+        if k not in expected or (resp["response_id"], pos) > expected[k][0]:
+            expected[k] = ((resp["response_id"], pos),
+                           (lead, brute.instant(rec.get("createdUtcDateTime")), rec.get("senderType")))
+    got = {(r.uid, r.thread_uid): (r.lead_uid, r.created_at, r.sender_type)
+           for r in ingestion.thread_messages(spark, sf_small).collect()}
+    assert got == {k: v for k, (_, v) in expected.items()}
+
+    selectors = {"leads": "leads", "orders": "orders", "transactions": "transactions", "threads": "threads",
+                 "messages": "messages", "properties": "properties", "property_amenities": "amenities",
+                 "property_rules": "propertyRules", "property_descriptions": "propertyDescriptions",
+                 "property_channel_links": "channelLinks", "owners": "owners", "employees": "agencyEmployees",
+                 "promo_codes": "promoCodes", "calendar": "calendar.entries"}
+    objects = {"property_owner": "propertyOwner", "reviews_booking": "reviewScores"}
+    want = set()
+    for r in responses:
+        if r["status"] != 200 or r["body"] is None:
+            continue
+        body = brute.loads(r["body"])
+        ep = r["endpoint"]
+        if ep in selectors:
+            value = body
+            for part in selectors[ep].split("."):
+                value = value.get(part) if isinstance(value, dict) else None
+            recs = value if isinstance(value, list) else []
+        elif ep in objects:
+            recs = [body[objects[ep]]] if isinstance(body.get(objects[ep]), dict) else []
+        elif ep == "lead_detail":
+            rec = body["lead"] if "lead" in body else body
+            recs = [rec] if isinstance(rec, dict) else []
+        elif ep in ("booking_status", "booking_settings"):
+            recs = [body] if isinstance(body, dict) else []
+        else:
+            recs = []
+        for i, rec in enumerate(recs):
+            uid = rec.get("uid") if isinstance(rec, dict) else None
+            want.add((r["response_id"], ep, i, uid if isinstance(uid, str) else None))
+    got = {(r.response_id, r.endpoint, r.position, r.record_uid)
+           for r in ingestion.unwrap_pages(spark, sf_small).collect()}
+    assert got == want
+
+
+def test_api_staging_models(spark, sf_small):
+    responses = brute.table(sf_small, "api_responses")
+    owners = {}
+    for resp, pos, rec in brute.records(responses, "owners", "owners"):
+        if rec["uid"] not in owners or (resp["response_id"], pos) > owners[rec["uid"]][0]:
+            owners[rec["uid"]] = ((resp["response_id"], pos), rec)
+
+    def cap(v):
+        if v is None:
+            return None
+        s = v.strip()
+        return s[:1].upper() + s[1:].lower()
+
+    countries = {"1": "USA", "44": "United Kingdom", "33": "France", "49": "Germany", "34": "Spain",
+                 "39": "Italy", "20": "Egypt", "971": "UAE", "61": "Australia"}
+    expected = {uid: (cap(rec.get("firstName")), cap(rec.get("lastName")),
+                      None if rec.get("phoneNumber") is None else brute.re.sub(r"[^0-9]", "", rec["phoneNumber"]),
+                      countries.get(rec.get("phoneNumberAreaCode"), "Unknown"),
+                      ", ".join(p for p in rec.get("permissionTypes") or [] if p is not None) or None)
+                for uid, (_, rec) in owners.items()}
+    got = {r.owner_id: (r.first_name, r.last_name, r.phone, r.country, r.permissions)
+           for r in staging.stg_owners(spark, sf_small).collect()}
+    assert got == expected
+
+    descs = {}
+    for resp, pos, rec in brute.records(responses, "property_descriptions", "propertyDescriptions"):
+        if rec.get("locale") == "en-US":
+            continue
+        k = (resp["parent_key"], rec.get("locale"))
+        if k not in descs or (resp["response_id"], pos) > descs[k][0]:
+            descs[k] = ((resp["response_id"], pos), (rec.get("name"), rec.get("shortSummary") or None
+                                                     if rec.get("shortSummary") != "" else None))
+    got = {(r.property_id, r.locale): (r.public_name, r.short_summary)
+           for r in staging.stg_descriptions(spark, sf_small).collect()}
+    assert got == {k: v for k, (_, v) in descs.items()}
