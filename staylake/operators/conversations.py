@@ -2,8 +2,9 @@
 
 One thread may hold a large share of all messages, so nothing here puts
 a whole thread into one task: aggregates reduce partially before the
-shuffle, and the ordered scan for response pairs runs per (thread, day)
-with each day's predecessor carried over from a small per-day summary.
+shuffle, and the ordered scan for response pairs runs per (thread, time
+bucket) with each bucket's predecessor carried over from a small
+per-bucket summary.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from staylake import schemas
 from staylake.functions.times import parse_instant
 from staylake.operators.keys import round_ratio
 
-# Bucket for messages whose time does not parse: sorts before every day.
-_NO_TIME_DAY = "0001-01-01"
+# Bucket for messages whose time does not parse: sorts before every other.
+_NO_TIME_BUCKET = -1
+
+# Width of the time buckets that split a thread's ordered scan.
+DEFAULT_BUCKET_SECONDS = 3600
 
 # Versions of one message can tie on (time, uid) while differing in lead,
 # sender or text; these break the tie, nulls first, so the order is total.
@@ -67,45 +71,47 @@ def thread_activity(messages: DataFrame) -> DataFrame:
         F.max_by("sender_type", newest).alias("last_sender"))
 
 
-def response_pairs(messages: DataFrame) -> DataFrame:
+def response_pairs(messages: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each message with the sender and time of the message before it in its thread.
 
     Order within a thread: time (unparseable first), then uid, then
-    :data:`TIE_BREAK` (nulls first). The scan is
-    partitioned by (thread, day); the first message of a day takes the last
-    message of the thread's previous non-empty day from a per-day summary.
+    :data:`TIE_BREAK` (nulls first). The scan is partitioned by (thread,
+    time bucket); the first message of a bucket takes the last message of
+    the thread's previous non-empty bucket from a per-bucket summary, so a
+    thread of any size is spread over as many tasks as it has buckets.
     """
     messages = _with_text_key(messages)
     ties = _tie_break(messages)
     m = messages.select(
         "thread_uid", "uid", *dict.fromkeys(["sender_type", *ties]),
         parse_instant(F.col("created_utc_date_time")).alias("ts"))
-    m = m.withColumn("day", F.coalesce(F.to_date("ts"), F.lit(_NO_TIME_DAY).cast("date")))
+    bucket = F.floor(F.unix_seconds("ts") / F.lit(bucket_seconds))
+    m = m.withColumn("bucket", F.coalesce(bucket, F.lit(_NO_TIME_BUCKET)).cast("bigint"))
     order = [F.col(c).asc_nulls_first() for c in ("ts", "uid", *ties)]
-    w = Window.partitionBy("thread_uid", "day").orderBy(*order)
+    w = Window.partitionBy("thread_uid", "bucket").orderBy(*order)
     m = (m.withColumn("prev_sender", F.lag("sender_type").over(w))
          .withColumn("prev_ts", F.lag("ts").over(w))
-         .withColumn("first_of_day", F.row_number().over(w) == 1))
+         .withColumn("first_in_bucket", F.row_number().over(w) == 1))
     latest = _order_key(ties)
-    days = m.groupBy("thread_uid", "day").agg(
+    buckets = m.groupBy("thread_uid", "bucket").agg(
         F.max_by(F.struct(F.col("sender_type").alias("s"), F.col("ts").alias("t")), latest).alias("last"))
-    days = days.withColumn("carry", F.lag("last").over(
-        Window.partitionBy("thread_uid").orderBy("day"))).select("thread_uid", "day", "carry")
-    m = m.join(days, ["thread_uid", "day"], "left")
-    return (m.withColumn("prev_sender", F.when(F.col("first_of_day"), F.col("carry.s"))
+    buckets = buckets.withColumn("carry", F.lag("last").over(
+        Window.partitionBy("thread_uid").orderBy("bucket"))).select("thread_uid", "bucket", "carry")
+    m = m.join(buckets, ["thread_uid", "bucket"], "left")
+    return (m.withColumn("prev_sender", F.when(F.col("first_in_bucket"), F.col("carry.s"))
                          .otherwise(F.col("prev_sender")))
-            .withColumn("prev_ts", F.when(F.col("first_of_day"), F.col("carry.t"))
+            .withColumn("prev_ts", F.when(F.col("first_in_bucket"), F.col("carry.t"))
                         .otherwise(F.col("prev_ts")))
-            .drop("carry", "first_of_day", "day", *[c for c in ties if c != "sender_type"]))
+            .drop("carry", "first_in_bucket", "bucket", *[c for c in ties if c != "sender_type"]))
 
 
-def response_times(messages: DataFrame) -> DataFrame:
+def response_times(messages: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Staff response time per thread from de-duplicated messages.
 
     A response is an AGENCY message right after a GUEST message; minutes
     are whole elapsed minutes, truncated.
     """
-    p = response_pairs(messages)
+    p = response_pairs(messages, bucket_seconds)
     resp = p.filter((F.col("sender_type") == "AGENCY") & (F.col("prev_sender") == "GUEST"))
     resp = resp.withColumn("minutes", F.floor(
         (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(60_000_000)))

@@ -10,7 +10,10 @@ from staylake.session import ensure_utc, run_folder
 from staylake.sources.tables import read_table, table_path
 from staylake.streaming.upsert import hash_part, read_current, stream_upsert
 
-KEY_BUCKETS = 16
+# Hash buckets of the lead and message targets. A micro-batch rewrites only
+# the buckets its keys fall in, so the share of the table rewritten per
+# batch is at most (batch keys) / KEY_BUCKETS; raise it with the table.
+KEY_BUCKETS = 64
 
 
 def _run(spark: SparkSession, data_dir: str, table: str, project, keys, part, job: str) -> DataFrame:

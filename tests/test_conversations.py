@@ -51,3 +51,15 @@ def test_response_minutes_truncate(spark):
                                      "created_utc_date_time string")
     r = conversations.response_times(df).collect()[0]
     assert (r.avg_minutes, r.responses) == (1.5, 2)
+
+
+def test_bucket_width_does_not_change_pairs(spark):
+    rng = random.Random(11)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"m{i:04d}", "hot", rng.choice(["GUEST", "AGENCY"]),
+             (start + dt.timedelta(seconds=rng.randint(0, 3 * 86400))).strftime("%Y-%m-%dT%H:%M:%SZ"))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "uid string, thread_uid string, sender_type string, "
+                                     "created_utc_date_time string")
+    results = {w: conversations.response_times(df, bucket_seconds=w).collect() for w in (60, 3600, 10 ** 9)}
+    assert results[60] == results[3600] == results[10 ** 9]

@@ -358,3 +358,15 @@ def test_api_staging_models(spark, sf_small):
     got = {(r.property_id, r.locale): (r.public_name, r.short_summary)
            for r in staging.stg_descriptions(spark, sf_small).collect()}
     assert got == {k: v for k, (_, v) in descs.items()}
+
+
+def test_message_history_first_run_loads_every_known_lead(spark, sf_small):
+    import os
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="staylake-first-run-")
+    for name in os.listdir(sf_small):
+        if name.endswith(".parquet") and name != "raw_messages.parquet":
+            os.symlink(os.path.join(sf_small, name), os.path.join(folder, name))
+    got = {(r.uid, r.thread_uid, r.lead_uid) for r in loads.message_history_load(spark, folder).collect()}
+    want = {(r.uid, r.thread_uid, r.lead_uid) for r in ingestion.thread_messages(spark, sf_small).collect()}
+    assert got == want
