@@ -202,13 +202,18 @@ def daily_property_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = run_folder(spark, "daily_property_load")
     responses = read_responses(spark, data_dir)
-    changed = changed_properties(spark, data_dir, responses)
+    # the changed listings and their child responses feed ten writes: keep them once
+    changed = changed_properties(spark, data_dir, responses).persist()
     changed_ids = changed.select(F.col("rec.uid").alias("property_uid")).filter(
-        F.col("property_uid").isNotNull()).distinct()
+        F.col("property_uid").isNotNull()).distinct().persist()
+    children_src = responses.filter(F.col("endpoint").isin(*CHILD_RESOURCES) & (F.col("status") == 200)
+                                    & F.col("body").isNotNull())
+    children_src = children_src.join(changed_ids, children_src["parent_key"] == changed_ids["property_uid"],
+                                     "left_semi").persist()
     counts = changed_ids.select(F.lit("properties").alias("resource"), "property_uid",
                                 F.lit(1).cast("bigint").alias("records"))
     for resource, (ddl, item_keys) in CHILD_RESOURCES.items():
-        kids = ingest.attach_children(changed_ids, records(responses, resource, ddl))
+        kids = records(children_src, resource, ddl).withColumn("property_uid", F.col("parent_key"))
         if resource == "property_descriptions":
             kids = kids.filter(~F.col("rec.locale").eqNullSafe(F.lit("en-US")))
         if resource == "booking_settings":
@@ -229,6 +234,8 @@ def daily_property_load(spark: SparkSession, data_dir: str) -> DataFrame:
     _write(ingest.merge_upsert(existing, batch, ["uid"], _lead_batch_order()), f"{out}/properties")
     report = _write(counts, f"{out}/report")
     _write(changed.agg(F.max("updated_at").alias("property_cursor")), f"{out}/state/property_cursor")
+    for df in (children_src, changed_ids, changed):
+        df.unpersist()
     return report
 
 

@@ -9,8 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, ANSI casts, AQE for
-# runtime re-planning of joins and skewed partitions.
+# runtime re-planning of joins and skewed partitions. The jobs build wide
+# plans from many column expressions; capturing a Python stack for each
+# call (DataFrame debugging context) costs more than the query itself on
+# small inputs, so sessions built here turn it off (a static setting).
 SESSION_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
