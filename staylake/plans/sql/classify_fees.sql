@@ -4,7 +4,7 @@ WITH cur AS (
 ), f AS (
     SELECT uid, json_transform(fees, '{"otherFees":[{"name":"VARCHAR"}]}') AS j FROM cur
 ), items AS (
-    SELECT uid AS order_uid, unnest(j.otherFees).name AS name, generate_subscripts(j.otherFees, 1) - 1 AS position FROM f
+    SELECT uid AS order_uid, unnest(j.otherFees).name AS name, CAST(generate_subscripts(j.otherFees, 1) - 1 AS INTEGER) AS position FROM f
 )
 SELECT order_uid, position, name,
        CASE WHEN lower(name) LIKE '%clean%' OR name IN ('Housekeeping fee', 'رسوم التنظيف', 'رسوم تنظيف') THEN 'CLEANING'

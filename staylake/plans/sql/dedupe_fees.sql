@@ -5,7 +5,7 @@ WITH cur AS (
     SELECT uid, json_transform(fees, '{"otherFees":[{"name":"VARCHAR","grossAmount":"DECIMAL(24,9)","isEditable":"BOOLEAN"}]}') AS j
     FROM cur
 ), items AS (
-    SELECT uid AS order_uid, unnest(j.otherFees) AS it, generate_subscripts(j.otherFees, 1) - 1 AS position FROM f
+    SELECT uid AS order_uid, unnest(j.otherFees) AS it, CAST(generate_subscripts(j.otherFees, 1) - 1 AS INTEGER) AS position FROM f
 ), r AS (
     SELECT order_uid, position, it.name AS name, it.grossAmount AS amount,
            CASE WHEN it.isEditable = false AND it.grossAmount > 0 THEN 1

@@ -6,7 +6,7 @@ WITH cur AS (
     SELECT order_uid AS order_id, type, amount, manual,
            CASE WHEN regexp_matches(created_zoned_date_time,
                     '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$')
-                THEN TRY_CAST(created_zoned_date_time AS TIMESTAMPTZ) END AS created_at
+                THEN TRY_CAST(created_zoned_date_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS created_at
     FROM cur WHERE status = 'SUCCESS'
 )
 SELECT order_id,

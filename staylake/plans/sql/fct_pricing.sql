@@ -9,8 +9,8 @@ WITH cur AS (
            availability__unavailable AS u, availability__unavailability_reason AS r
     FROM cur
 )
-SELECT property_id, d AS date, price, year(d) AS year, month(d) AS month, monthname(d) AS month_name,
-       dayofweek(d) + 1 AS day_of_week, dayofweek(d) IN (0, 6) AS is_weekend, NOT u AS is_available,
+SELECT property_id, d AS date, price, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name,
+       CAST(dayofweek(d) + 1 AS INTEGER) AS day_of_week, dayofweek(d) IN (0, 6) AS is_weekend, NOT u AS is_available,
        coalesce(r = 'BOOKING', false) AS is_booked, coalesce(r = 'BLOCK', false) AS is_blocked,
        coalesce(r = 'INQUIRY', false) AS is_inquiry
 FROM c

@@ -7,7 +7,7 @@ WITH d AS (
 ), m AS (
     SELECT *, CASE WHEN regexp_matches(created_utc_date_time,
                   '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$')
-              THEN TRY_CAST(created_utc_date_time AS TIMESTAMPTZ) END AS ts
+              THEN TRY_CAST(created_utc_date_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS ts
     FROM d
 ), p AS (
     SELECT *, lag(sender_type) OVER w AS prev_sender, lag(ts) OVER w AS prev_ts

@@ -3,7 +3,7 @@ WITH r AS (
     SELECT DISTINCT uid, status, _load_id,
            CASE WHEN regexp_matches(json_extract_string(metadata, '$.updatedUtcDateTime'),
                     '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$')
-                THEN TRY_CAST(json_extract_string(metadata, '$.updatedUtcDateTime') AS TIMESTAMPTZ) END AS ts
+                THEN TRY_CAST(json_extract_string(metadata, '$.updatedUtcDateTime') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS ts
     FROM raw_leads
 ), w AS (
     SELECT *, row_number() OVER (PARTITION BY uid ORDER BY _load_id) AS rn,

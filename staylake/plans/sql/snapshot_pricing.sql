@@ -15,6 +15,6 @@ w AS (
 ), o AS (SELECT * FROM w WHERE rn = 1 OR cur IS DISTINCT FROM prev)
 SELECT property_uid AS property_id, TRY_CAST(date AS DATE) AS date, pricing__value AS price,
        availability__unavailable AS is_unavailable,
-       to_timestamp(CAST(split_part(_load_id, '.', 1) AS BIGINT)) AS valid_from,
-       lead(to_timestamp(CAST(split_part(_load_id, '.', 1) AS BIGINT))) OVER (PARTITION BY property_uid, date ORDER BY _load_id) AS valid_to
+       (to_timestamp(CAST(split_part(_load_id, '.', 1) AS BIGINT)) AT TIME ZONE 'UTC') AS valid_from,
+       lead((to_timestamp(CAST(split_part(_load_id, '.', 1) AS BIGINT)) AT TIME ZONE 'UTC')) OVER (PARTITION BY property_uid, date ORDER BY _load_id) AS valid_to
 FROM o

@@ -12,6 +12,6 @@ w AS (
     FROM r
 ), o AS (SELECT * FROM w WHERE rn = 1 OR cur IS DISTINCT FROM prev)
 SELECT uid AS property_id, name, is_active,
-       to_timestamp(CAST(split_part(_load_id, '.', 1) AS BIGINT)) AS valid_from,
-       lead(to_timestamp(CAST(split_part(_load_id, '.', 1) AS BIGINT))) OVER (PARTITION BY uid ORDER BY _load_id) AS valid_to
+       (to_timestamp(CAST(split_part(_load_id, '.', 1) AS BIGINT)) AT TIME ZONE 'UTC') AS valid_from,
+       lead((to_timestamp(CAST(split_part(_load_id, '.', 1) AS BIGINT)) AT TIME ZONE 'UTC')) OVER (PARTITION BY uid ORDER BY _load_id) AS valid_to
 FROM o

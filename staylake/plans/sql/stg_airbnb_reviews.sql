@@ -7,7 +7,7 @@ WITH cur AS (
 )
 SELECT uid AS review_id, property_uid AS property_id, lead_uid AS lead_id,
        CAST(CASE WHEN regexp_matches(creation_date, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$')
-                 THEN TRY_CAST(creation_date AS TIMESTAMPTZ) END AS DATE) AS review_date,
+                 THEN TRY_CAST(creation_date AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS DATE) AS review_date,
        guest_name AS author_name, rating AS overall_rating, public_review AS content,
        CASE WHEN len(list_filter(list_transform(cats, lambda x: x.comment), lambda x: x IS NOT NULL)) > 0
             THEN array_to_string(list_filter(list_transform(cats, lambda x: x.comment), lambda x: x IS NOT NULL), chr(10)) END AS comments,

@@ -5,7 +5,7 @@ WITH cur AS (
     SELECT uid, json_transform(fees, '{"cleaningFee":{"grossAmount":"DECIMAL(24,9)"},"otherFees":[{"name":"VARCHAR","grossAmount":"DECIMAL(24,9)","isEditable":"BOOLEAN"}]}') AS j
     FROM cur
 ), items AS (
-    SELECT uid AS order_uid, unnest(j.otherFees) AS it, generate_subscripts(j.otherFees, 1) - 1 AS position FROM f
+    SELECT uid AS order_uid, unnest(j.otherFees) AS it, CAST(generate_subscripts(j.otherFees, 1) - 1 AS INTEGER) AS position FROM f
 ), kept AS (
     SELECT order_uid, it.name AS name, it.grossAmount AS amount FROM items
     QUALIFY row_number() OVER (
@@ -35,5 +35,5 @@ SELECT cur.uid AS order_id, cur.lead_uid AS lead_id, cur.currency,
        cur.total_amount, cur.total_taxes_amount,
        CASE WHEN regexp_matches(cur.updated_utc_date_time,
                 '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$')
-            THEN TRY_CAST(cur.updated_utc_date_time AS TIMESTAMPTZ) END AS updated_at
+            THEN TRY_CAST(cur.updated_utc_date_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS updated_at
 FROM cur JOIN r USING (uid) LEFT JOIN sums ON sums.order_uid = cur.uid

@@ -8,7 +8,7 @@ WITH r AS (
 )
 SELECT p.uid AS promo_code_id, COALESCE(p.propertyUid, 'All') AS property_id, p.agencyUid AS agency_id,
        p.code, p.type, p.value, p.status, p.singleUsage AS is_single_use,
-       CASE WHEN regexp_matches(p.validFromUtcDateTime, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$') THEN TRY_CAST(p.validFromUtcDateTime AS TIMESTAMPTZ) END AS valid_from,
-       CASE WHEN regexp_matches(p.validToUtcDateTime, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$') THEN TRY_CAST(p.validToUtcDateTime AS TIMESTAMPTZ) END AS valid_to,
-       CASE WHEN regexp_matches(p.expirationUtcDateTime, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$') THEN TRY_CAST(p.expirationUtcDateTime AS TIMESTAMPTZ) END AS expires_at
+       CASE WHEN regexp_matches(p.validFromUtcDateTime, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$') THEN TRY_CAST(p.validFromUtcDateTime AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS valid_from,
+       CASE WHEN regexp_matches(p.validToUtcDateTime, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$') THEN TRY_CAST(p.validToUtcDateTime AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS valid_to,
+       CASE WHEN regexp_matches(p.expirationUtcDateTime, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$') THEN TRY_CAST(p.expirationUtcDateTime AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS expires_at
 FROM cur
