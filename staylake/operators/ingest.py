@@ -104,6 +104,7 @@ def page_chains(responses: DataFrame, endpoint: str = "leads", selector: str = "
             (F.col("ok") & F.coalesce("_ok", F.lit(True))).alias("ok"),
             F.when(hop, F.col("_last")).otherwise(F.col("last")).alias("last"), "is_start")
         cur = cur.checkpoint()
+    pages.unpersist()
     starts = cur.filter("is_start")
     complete = F.col("ok") & F.col("last.next").isNull()
     return starts.select(F.col("response_id").alias("first_response_id"),
