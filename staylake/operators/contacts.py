@@ -68,8 +68,10 @@ def thread_lead_summary(raw_messages: DataFrame) -> DataFrame:
         "thread_uid", "lead_uid", "uid",
         parse_instant(F.col("created_utc_date_time")).alias("ts"),
         email_in_text(F.get_json_object("content", "$.text")).alias("email"))
+    # newest by time (unparseable oldest), then uid; versions of one message
+    # that tie on both are settled by the greater email, so the pick is stable
     newest = F.when(F.col("email").isNotNull(),
-                    F.struct(F.col("ts").isNotNull().alias("has_ts"), F.col("ts"), F.col("uid")))
+                    F.struct(F.col("ts").isNotNull().alias("has_ts"), F.col("ts"), F.col("uid"), F.col("email")))
     return m.groupBy("thread_uid", "lead_uid").agg(
         F.min("ts").alias("created_at"), F.max("ts").alias("last_updated_at"),
         F.count_distinct("uid").alias("message_count"),

@@ -7,5 +7,5 @@ WITH m AS (
            regexp_extract(json_extract_string(content, '$.text'), '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}') AS e
     FROM raw_messages WHERE thread_uid IS NOT NULL
 )
-SELECT thread_uid, arg_max(e, (ts IS NOT NULL, coalesce(ts, TIMESTAMP '0001-01-01 00:00:00'), uid)) AS email
+SELECT thread_uid, arg_max(e, (ts IS NOT NULL, coalesce(ts, TIMESTAMP '0001-01-01 00:00:00'), uid, e)) AS email
 FROM m WHERE e <> '' GROUP BY thread_uid
