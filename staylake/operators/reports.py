@@ -80,3 +80,36 @@ def unread_threads(messages: DataFrame, unread: DataFrame) -> DataFrame:
     counts = messages.groupBy("thread_id", "lead_id").agg(F.count(F.lit(1)).alias("messages"))
     return counts.join(unread.select("thread_id"), "thread_id", "left_semi") \
         .select("thread_id", "lead_id", "messages")
+
+
+def occupancy_by_month(pricing: DataFrame) -> DataFrame:
+    """Calendar occupancy per property and month from the daily pricing fact.
+
+    occupancy = booked days / (days - blocked days), 4 places, null when
+    every day is blocked; avg_open_price is the mean price of available days.
+    """
+    agg = pricing.groupBy("property_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("days"), F.count_if(F.col("is_booked")).alias("booked_days"),
+        F.count_if(F.col("is_blocked")).alias("blocked_days"),
+        F.count_if(F.col("is_available") == F.lit(True)).alias("available_days"),
+        F.avg(F.when(F.col("is_available") == F.lit(True), F.col("price"))).cast("double").alias("avg_open_price"))
+    open_days = F.col("days") - F.col("blocked_days")
+    return agg.withColumn("occupancy", F.when(open_days > 0, F.round(
+        F.col("booked_days").cast("decimal(20,0)") / open_days, 4).cast("double")))
+
+
+def lead_conversion_by_source(bookings: DataFrame) -> DataFrame:
+    """Leads, booked leads, conversion rate and gross revenue per lead source.
+
+    Computed per lead first (a lead with two orders counts once; its revenue
+    is the sum over its orders), then per source; null sources form a group.
+    """
+    per_lead = bookings.groupBy("lead_id").agg(
+        F.first("lead_source", ignorenulls=False).alias("lead_source"),
+        F.max(F.col("lead_status") == "BOOKED").alias("booked"),
+        F.sum("gross_revenue").alias("revenue"))
+    agg = per_lead.groupBy("lead_source").agg(
+        F.count(F.lit(1)).alias("leads"), F.count_if(F.col("booked")).alias("booked_leads"),
+        F.sum(F.when(F.col("booked"), F.col("revenue"))).cast(schemas.MONEY).alias("booked_revenue"))
+    return agg.withColumn("conversion_rate", F.round(
+        F.col("booked_leads").cast("decimal(20,0)") / F.col("leads"), 4).cast("double"))

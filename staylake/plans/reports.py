@@ -69,3 +69,15 @@ def unread_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message counts per thread and lead for threads with unread participants."""
     m = RentalModel(spark, data_dir)
     return reports.unread_threads(m.stg_messages, unread_thread_ids(m.responses))
+
+
+def occupancy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked, blocked and available days and occupancy per property and month."""
+    return reports.occupancy_by_month(RentalModel(spark, data_dir).fct_pricing)
+
+
+def lead_conversion_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads, booked leads, conversion and booked revenue per lead source."""
+    m = RentalModel(spark, data_dir)
+    bookings = m.fct_bookings.join(m.stg_leads.select("lead_id", "lead_source"), "lead_id", "left")
+    return reports.lead_conversion_by_source(bookings)

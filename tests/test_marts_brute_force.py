@@ -126,3 +126,21 @@ def test_quality_checks(spark, sf_small):
     got = {r.child_value: r.rows for r in quality.check_relationships(spark, sf_small).collect()
            if r.relationship.startswith("stg_leads.agency_id")}
     assert got == orphans
+
+
+def test_lead_conversion_by_source(spark, sf_small):
+    from staylake.plans import reports
+    m = RentalModel(spark, sf_small)
+    source = {r.lead_id: r.lead_source for r in m.stg_leads.collect()}
+    per_lead = {}
+    for r in m.fct_bookings.collect():
+        booked, revenue = per_lead.get(r.lead_id, (False, Decimal(0)))
+        per_lead[r.lead_id] = (booked or r.lead_status == "BOOKED", revenue + r.gross_revenue)
+    expected = {}
+    for lead, (booked, revenue) in per_lead.items():
+        leads, booked_leads, total = expected.get(source[lead], (0, 0, None))
+        total = (total or Decimal(0)) + revenue if booked else total
+        expected[source[lead]] = (leads + 1, booked_leads + int(booked), total)
+    got = {r.lead_source: (r.leads, r.booked_leads, r.booked_revenue, r.conversion_rate)
+           for r in reports.lead_conversion_by_source(spark, sf_small).collect()}
+    assert got == {k: (n, b, t, round(b / n + 1e-12, 4)) for k, (n, b, t) in expected.items()}
