@@ -170,6 +170,11 @@ def normalize_records(recs: DataFrame, fields: list[tuple[str, str | None]] | No
 
 # ---------------------------------------------------------------- children
 
+def distinct_keys(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
+    """Distinct non-null ids that drive dependent loads (leads, properties)."""
+    return df.select(F.col(key).alias(alias or key)).filter(F.col(alias or key).isNotNull()).distinct()
+
+
 def attach_children(parents: DataFrame, children: DataFrame, parent_key: str = "parent_key",
                     child_fk: Column | None = None, fk_name: str = "property_uid") -> DataFrame:
     """Keep children of known parents and stamp the parent key where missing.

@@ -42,7 +42,7 @@ def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _property_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_properties").select(F.col("uid").alias("property_uid")).distinct()
+    return ingest.distinct_keys(read_table(spark, data_dir, "raw_properties"), "uid", "property_uid")
 
 
 def attach_children(spark: SparkSession, data_dir: str) -> DataFrame:
