@@ -10,10 +10,11 @@ from staylake.session import ensure_utc, run_folder
 from staylake.sources.tables import read_table, table_path
 from staylake.streaming.upsert import hash_part, read_current, stream_upsert
 
-# Hash buckets of the lead and message targets. A micro-batch rewrites only
-# the buckets its keys fall in, so the share of the table rewritten per
-# batch is at most (batch keys) / KEY_BUCKETS; raise it with the table.
-KEY_BUCKETS = 64
+# Default hash buckets of the lead and message targets. A micro-batch
+# rewrites only the buckets its keys fall in, so the share of the table
+# rewritten per batch is at most (batch keys) / buckets: raise it with the
+# table (thousands on a large cluster); each bucket is one folder per batch.
+KEY_BUCKETS = 16
 
 
 def _run(spark: SparkSession, data_dir: str, table: str, project, keys, part, job: str) -> DataFrame:
@@ -44,17 +45,17 @@ def calendar_rows(df: DataFrame) -> DataFrame:
                      F.col("availability__unavailable").alias("unavailable"), "_load_id")
 
 
-def stream_lead_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lead_upsert(spark: SparkSession, data_dir: str, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Landed lead rows streamed into a lead table upserted by uid."""
     return _run(spark, data_dir, "raw_leads", lead_rows, ["uid"],
-                lambda: hash_part(["uid"], KEY_BUCKETS), "stream_lead_upsert")
+                lambda: hash_part(["uid"], buckets), "stream_lead_upsert")
 
 
-def stream_message_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_message_upsert(spark: SparkSession, data_dir: str, buckets: int = KEY_BUCKETS) -> DataFrame:
     """Landed messages streamed into a table upserted by (uid, thread, lead)."""
     keys = ["uid", "thread_uid", "lead_uid"]
     return _run(spark, data_dir, "raw_messages", message_rows, keys,
-                lambda: hash_part(keys, KEY_BUCKETS), "stream_message_upsert")
+                lambda: hash_part(keys, buckets), "stream_message_upsert")
 
 
 def stream_calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
