@@ -360,5 +360,6 @@ def response_triage(responses: DataFrame) -> DataFrame:
     r = responses.select("response_id", "endpoint", load_run(F.col("endpoint")).alias("run"),
                          response_label(F.col("endpoint"), F.col("status")).alias("label"))
     runs = r.groupBy("run").agg(F.bool_or(F.col("label") == "abort").alias("run_aborted"))
+    # at most three rows (one per run cadence), so broadcasting them is safe
     return r.join(F.broadcast(runs), "run", "left").select(
         "response_id", "endpoint", "run", "label", "run_aborted")
