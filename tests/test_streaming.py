@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from staylake.operators.keys import latest_per_key
 from staylake.streaming.upsert import hash_part, merge_batch, read_current, stream_upsert
+from tests.compare import rows_of
 
 
 def project(df):
@@ -56,3 +57,18 @@ def test_stream_upsert_restart_equals_batch(spark):
     again = sorted((r.uid or "", r.status, r._load_id) for r in
                    read_current(spark, target, batch.schema).collect())
     assert again == expected
+
+
+def test_stream_jobs_equal_batch_latest_per_key(spark, sf_small):
+    from staylake.plans import streams
+    from staylake.sources.tables import read_table
+
+    cases = [
+        (streams.stream_lead_upsert, "raw_leads", streams.lead_rows, ["uid"]),
+        (streams.stream_message_upsert, "raw_messages", streams.message_rows, ["uid", "thread_uid", "lead_uid"]),
+        (streams.stream_calendar_upsert, "raw_property_calendar", streams.calendar_rows, ["property_uid", "date"]),
+    ]
+    for job, table, shape, keys in cases:
+        got = rows_of(job(spark, sf_small).collect())
+        batch = latest_per_key(shape(read_table(spark, sf_small, table)), keys, [F.col("_load_id").desc()])
+        assert got == rows_of(batch.collect()), table
