@@ -35,12 +35,6 @@ def parse_date(col: Column) -> Column:
     return F.when(col.rlike(ISO_DATE), col.try_cast("date"))
 
 
-def date_part_of_instant_text(col: Column) -> Column:
-    """Date written at the start of an ISO time text (as written, no shift)."""
-    head = F.substring(col, 1, 10)
-    return F.when(col.rlike(rf"^{_DATE}([T ].*)?$"), parse_date(head))
-
-
 def load_instant(load_id: Column) -> Column:
     """Load time of a ``SECONDS.MICROS`` load id: the whole seconds, UTC."""
     seconds = F.split(load_id, r"\.").getItem(0).try_cast("bigint")
