@@ -122,3 +122,69 @@ PROPERTY_ROOM_RECORD = (
 RATE_MULTIPLIERS_RECORD = (
     f"struct<airbnbRateMultiplier:{MONEY},bookingDotComRateMultiplier:{MONEY},"
     f"vrboRateMultiplier:{MONEY}>")
+
+# Landed raw tables and their declared columns, read with these schemas
+# instead of inferring them from file footers.
+RAW_TABLE_SCHEMAS = {
+    "raw_leads": (
+        "uid string, property_uid string, agency_uid string, external_booking_id string, "
+        "type string, source string, status string, extra_notes string, "
+        "check_in_local_date_time string, check_out_local_date_time string, "
+        "booked_utc_date_time string, assignee string, metadata string, "
+        "guest_information string, _load_id string, _loaded_at timestamp"
+    ),
+    "raw_orders": (
+        "uid string, lead_uid string, external_order_id string, currency string, "
+        "total_amount decimal(24,9), total_taxes_amount decimal(24,9), "
+        "security_deposit decimal(24,9), creation_utc_date_time string, "
+        "updated_utc_date_time string, fees string, rent string, _load_id string"
+    ),
+    "raw_transactions": (
+        "uid string, order_uid string, type string, status string, amount decimal(24,9), "
+        "manual boolean, created_zoned_date_time string, _load_id string"
+    ),
+    "raw_messages": (
+        "uid string, thread_uid string, lead_uid string, type string, status string, "
+        "sender_type string, created_utc_date_time string, content string, attachments string, "
+        "_load_id string"
+    ),
+    "raw_properties": (
+        "uid string, agency_uid string, name string, property_type string, listing_type string, "
+        "room_type string, business_type string, is_active boolean, bedrooms bigint, "
+        "beds bigint, bathrooms decimal(24,9), number_of_floors bigint, picture_link string, "
+        "updated_utc_date_time string, area string, address string, availability string, "
+        "pricing string, booking_dot_com_data string, hvmi_data string, airbnb_data string, "
+        "_load_id string"
+    ),
+    "raw_property_calendar": (
+        "property_uid string, date string, pricing__value decimal(24,9), "
+        "pricing__currency string, availability__unavailable boolean, "
+        "availability__unavailability_reason string, availability__minimum_stay_length bigint, "
+        "availability__maximum_stay_length bigint, availability__available_for_check_in boolean, "
+        "availability__available_for_check_out boolean, "
+        "adjusted_by_custom_pricing_period boolean, _load_id string"
+    ),
+    "raw_property_reviews_airbnb": (
+        "uid string, property_uid string, lead_uid string, creation_date string, "
+        "guest_name string, rating bigint, public_review string, private_note string, "
+        "rating_categories string, _load_id string"
+    ),
+    "raw_agency": (
+        "uid string, name string, agency_email_address string, phone_number string, "
+        "website string, currency string, address1 string, city string, state string, "
+        "zip_code string, country_code string, _load_id string"
+    ),
+    "api_responses": (
+        "response_id bigint, endpoint string, parent_key string, request_cursor string, "
+        "status int, body string, quota_remaining bigint, fetched_at timestamp, _load_id string"
+    ),
+    "sync_state": (
+        "feed string, property_uid string, last_synced string"
+    ),
+    "enrichment_ledger": (
+        "endpoint string, uid string, added_at timestamp"
+    ),
+    "calling_codes": (
+        "country_name string, iso_2 string, calling_code bigint, expected_regex string"
+    ),
+}

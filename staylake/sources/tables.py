@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators.keys import latest_per_key
+from staylake.schemas import RAW_TABLE_SCHEMAS
 
 RAW_TABLES = (
     "raw_leads", "raw_orders", "raw_transactions", "raw_messages", "raw_properties",
@@ -23,8 +24,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One landed table as a DataFrame (lazy; columns are pruned by Catalyst)."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """One landed table as a DataFrame (lazy; columns are pruned by Catalyst).
+
+    Known tables are read with their declared schema, so a drifted file
+    fails loudly instead of changing types downstream, and no footer has
+    to be read to plan the query.
+    """
+    reader = spark.read
+    if name in RAW_TABLE_SCHEMAS:
+        reader = reader.schema(RAW_TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def try_read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
