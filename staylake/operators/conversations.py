@@ -80,7 +80,7 @@ def response_pairs(messages: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     the thread's previous non-empty bucket from a per-bucket summary, so a
     thread of any size is spread over as many tasks as it has buckets.
     """
-    messages = _with_text_key(messages)
+    messages = _with_text_key(messages).filter(F.col("thread_uid").isNotNull())
     ties = _tie_break(messages)
     m = messages.select(
         "thread_uid", "uid", *dict.fromkeys(["sender_type", *ties]),
@@ -91,10 +91,12 @@ def response_pairs(messages: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     w = Window.partitionBy("thread_uid", "bucket").orderBy(*order)
     m = (m.withColumn("prev_sender", F.lag("sender_type").over(w))
          .withColumn("prev_ts", F.lag("ts").over(w))
-         .withColumn("first_in_bucket", F.row_number().over(w) == 1))
-    latest = _order_key(ties)
-    buckets = m.groupBy("thread_uid", "bucket").agg(
-        F.max_by(F.struct(F.col("sender_type").alias("s"), F.col("ts").alias("t")), latest).alias("last"))
+         .withColumn("first_in_bucket", F.row_number().over(w) == 1)
+         .withColumn("last_in_bucket", F.lead(F.lit(1)).over(w).isNull()))
+    # each bucket's last message comes from the same window pass, so the
+    # per-bucket summary shares the scan and shuffle of the messages
+    buckets = m.filter("last_in_bucket").select(
+        "thread_uid", "bucket", F.struct(F.col("sender_type").alias("s"), F.col("ts").alias("t")).alias("last"))
     buckets = buckets.withColumn("carry", F.lag("last").over(
         Window.partitionBy("thread_uid").orderBy("bucket"))).select("thread_uid", "bucket", "carry")
     m = m.join(buckets, ["thread_uid", "bucket"], "left")
@@ -102,7 +104,8 @@ def response_pairs(messages: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
                          .otherwise(F.col("prev_sender")))
             .withColumn("prev_ts", F.when(F.col("first_in_bucket"), F.col("carry.t"))
                         .otherwise(F.col("prev_ts")))
-            .drop("carry", "first_in_bucket", "bucket", *[c for c in ties if c != "sender_type"]))
+            .drop("carry", "first_in_bucket", "last_in_bucket", "bucket",
+                  *[c for c in ties if c != "sender_type"]))
 
 
 def response_times(messages: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
