@@ -63,7 +63,8 @@ def thread_activity(messages: DataFrame) -> DataFrame:
     ``messages``: de-duplicated rows with ``thread_uid``, ``uid``,
     ``sender_type`` and ``created_utc_date_time``.
     """
-    m = _with_text_key(messages).withColumn("ts", parse_instant(F.col("created_utc_date_time")))
+    m = _with_text_key(messages).filter(F.col("thread_uid").isNotNull())
+    m = m.withColumn("ts", parse_instant(F.col("created_utc_date_time")))
     newest = _order_key(_tie_break(m))
     return m.groupBy("thread_uid").agg(
         F.count(F.lit(1)).alias("message_count"),

@@ -49,6 +49,16 @@ def stg_messages(raw_messages: DataFrame) -> DataFrame:
         F.get(att, 0).getField("uri").alias("first_attachment_uri"))
 
 
+def thread_spans(summary: DataFrame) -> DataFrame:
+    """Per (thread, lead) with a lead: first and last time and distinct messages.
+
+    ``summary`` is :func:`thread_lead_summary` of the landed messages.
+    """
+    return summary.filter(F.col("lead_uid").isNotNull()).select(
+        F.col("thread_uid").alias("thread_id"), F.col("lead_uid").alias("lead_id"),
+        "created_at", "last_updated_at", "message_count")
+
+
 def stg_threads(raw_messages: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Per (thread, lead): first and last time, distinct messages, thread email.
 
@@ -58,10 +68,7 @@ def stg_threads(raw_messages: DataFrame, summary: DataFrame | None = None) -> Da
     if summary is None:
         summary = thread_lead_summary(raw_messages)
     emails = thread_emails(summary).select(F.col("thread_uid").alias("thread_id"), "email")
-    per_lead = summary.filter(F.col("lead_uid").isNotNull()).select(
-        F.col("thread_uid").alias("thread_id"), F.col("lead_uid").alias("lead_id"),
-        "created_at", "last_updated_at", "message_count")
-    return per_lead.join(emails, "thread_id", "left").select(
+    return thread_spans(summary).join(emails, "thread_id", "left").select(
         "thread_id", "lead_id", "email", "created_at", "last_updated_at", "message_count")
 
 

@@ -68,6 +68,10 @@ class RentalModel:
     def stg_threads(self) -> DataFrame:
         return staging.stg_threads(self.raw("raw_messages"), self.thread_summary)
 
+    @cached_property
+    def thread_spans(self) -> DataFrame:
+        return staging.thread_spans(self.thread_summary)
+
     @cached_property
     def thread_activity(self) -> DataFrame:
         return conversations.thread_activity(self.deduped_messages)
@@ -187,7 +191,7 @@ class RentalModel:
 
     @cached_property
     def dim_threads(self) -> DataFrame:
-        return marts.dim_threads(self.stg_threads, self.thread_activity, self.response_times)
+        return marts.dim_threads(self.thread_spans, self.thread_activity, self.response_times)
 
     @cached_property
     def dim_properties(self) -> DataFrame:
