@@ -55,43 +55,43 @@ def _lead_batch_order():
 # ---------------------------------------------------------------- hourly leads
 
 def hourly_lead_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge changed lead records, with repaired assignees, into the lead table."""
+    """Merge changed lead records, with repaired assignees, into the lead table.
+
+    A rate-limited (429) lead-list response aborts the load before anything
+    is written: the result is then the existing table, unchanged.
+    """
     ensure_utc(spark)
-    out = run_folder(spark, "hourly_lead_load")
     responses = read_responses(spark, data_dir)
     triage = ingest.response_triage(responses)
-    _write(triage, f"{out}/triage")
     existing = current_rows(read_table(spark, data_dir, "raw_leads")).select(
         "uid", "property_uid", "status",
         F.from_json("assignee", schemas.ASSIGNEE).alias("assignee"),
         parse_instant(F.get_json_object("metadata", "$.updatedUtcDateTime")).alias("updated_at"),
         F.lit(None).cast("bigint").alias("response_id"), F.lit(None).cast("int").alias("position"))
-    aborted = _any(responses.filter((F.col("endpoint") == "leads") & (F.col("status") == 429)))
-    if aborted:
-        merged = existing.withColumn("from_batch", F.lit(False))
-    else:
-        batch = kept_lead_records(spark, data_dir, responses).select(
-            "response_id", "position", F.col("rec.uid").alias("uid"),
-            F.col("rec.propertyUid").alias("property_uid"), F.col("rec.status").alias("status"),
-            F.col("rec.assignee").alias("assignee"), "updated_at")
-        details = enrich.lead_details(responses)
-        is_incomplete = F.col("assignee").isNotNull() & F.col("assignee.uid").isNull()
-        batch = batch.join(details, batch["uid"] == details["_detail_uid"], "left")
-        repaired = is_incomplete & F.coalesce(F.col("_has_assignee"), F.lit(False))
-        batch = batch.withColumn("_repaired", repaired).withColumn(
-            "assignee", F.when(repaired, F.col("_detail_assignee")).otherwise(F.col("assignee")))
-        batch = batch.drop("_detail_uid", "_has_assignee", "_detail_assignee")
-        merged = ingest.merge_upsert(existing, batch, ["uid"], _lead_batch_order())
-    table = _write(merged.select("uid", "property_uid", "status",
-                                 F.col("assignee.uid").alias("assignee_uid"), "updated_at", "from_batch",
-                                 F.coalesce(F.col("_repaired"), F.lit(False)).alias("_repaired")
-                                 if "_repaired" in merged.columns else F.lit(False).alias("_repaired")),
+    columns = ["uid", "property_uid", "status", F.col("assignee.uid").alias("assignee_uid"), "updated_at",
+               "from_batch"]
+    if _any(responses.filter((F.col("endpoint") == "leads") & (F.col("status") == 429))):
+        return existing.withColumn("from_batch", F.lit(False)).select(*columns)
+    out = run_folder(spark, "hourly_lead_load")
+    _write(triage, f"{out}/triage")
+    batch = kept_lead_records(spark, data_dir, responses).select(
+        "response_id", "position", F.col("rec.uid").alias("uid"),
+        F.col("rec.propertyUid").alias("property_uid"), F.col("rec.status").alias("status"),
+        F.col("rec.assignee").alias("assignee"), "updated_at")
+    details = enrich.lead_details(responses)
+    is_incomplete = F.col("assignee").isNotNull() & F.col("assignee.uid").isNull()
+    batch = batch.join(details, batch["uid"] == details["_detail_uid"], "left")
+    repaired = is_incomplete & F.coalesce(F.col("_has_assignee"), F.lit(False))
+    batch = batch.withColumn("_repaired", repaired).withColumn(
+        "assignee", F.when(repaired, F.col("_detail_assignee")).otherwise(F.col("assignee")))
+    batch = batch.drop("_detail_uid", "_has_assignee", "_detail_assignee")
+    merged = ingest.merge_upsert(existing, batch, ["uid"], _lead_batch_order())
+    table = _write(merged.select(*columns, F.coalesce(F.col("_repaired"), F.lit(False)).alias("_repaired")),
                    f"{out}/leads")
-    if not aborted:
-        _write(table.agg(F.max("updated_at").alias("lead_cursor")), f"{out}/state/lead_cursor")
-        ledger = read_table(spark, data_dir, "enrichment_ledger").select("endpoint", "uid")
-        repaired_ids = table.filter("_repaired").select(F.lit("lead_detail").alias("endpoint"), "uid")
-        _write(ledger.unionByName(repaired_ids).distinct(), f"{out}/state/enrichment_ledger")
+    _write(table.agg(F.max("updated_at").alias("lead_cursor")), f"{out}/state/lead_cursor")
+    ledger = read_table(spark, data_dir, "enrichment_ledger").select("endpoint", "uid")
+    repaired_ids = table.filter("_repaired").select(F.lit("lead_detail").alias("endpoint"), "uid")
+    _write(ledger.unionByName(repaired_ids).distinct(), f"{out}/state/enrichment_ledger")
     return table.drop("_repaired")
 
 

@@ -370,3 +370,26 @@ def test_message_history_first_run_loads_every_known_lead(spark, sf_small):
     got = {(r.uid, r.thread_uid, r.lead_uid) for r in loads.message_history_load(spark, folder).collect()}
     want = {(r.uid, r.thread_uid, r.lead_uid) for r in ingestion.thread_messages(spark, sf_small).collect()}
     assert got == want
+
+
+def test_hourly_load_aborts_on_rate_limit(spark, sf_tiny):
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="staylake-abort-")
+    for name in os.listdir(sf_tiny):
+        if name.endswith(".parquet") and name != "api_responses.parquet":
+            os.symlink(os.path.join(sf_tiny, name), os.path.join(folder, name))
+    responses = pq.read_table(os.path.join(sf_tiny, "api_responses.parquet"))
+    # a made-up rate-limited page of the lead list
+    extra = {c: [None] for c in responses.column_names}
+    extra.update(response_id=[10 ** 15], endpoint=["leads"], status=[429],
+                 fetched_at=[responses.column("fetched_at")[0].as_py()], _load_id=["9.0"])
+    planted = pa.concat_tables([responses, pa.table(extra, schema=responses.schema)])
+    pq.write_table(planted, os.path.join(folder, "api_responses.parquet"))
+    out = loads.hourly_lead_load(spark, folder).collect()
+    existing = brute.current(brute.table(sf_tiny, "raw_leads"))
+    assert len(out) == len(existing) and not any(r.from_batch for r in out)
