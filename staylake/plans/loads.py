@@ -136,7 +136,6 @@ def lead_order_fanout_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_history_load(spark: SparkSession, data_dir: str, since: str = CHANGED_SINCE) -> DataFrame:
     """Messages of threads changed since the mark, stamped with their lead and merged."""
     ensure_utc(spark)
-    out = run_folder(spark, "message_history_load")
     responses = read_responses(spark, data_dir)
     threads = ingest.thread_records(responses)
     existing_raw = try_read_table(spark, data_dir, "raw_messages")
@@ -153,22 +152,22 @@ def message_history_load(spark: SparkSession, data_dir: str, since: str = CHANGE
             parse_instant(F.col("created_utc_date_time")).alias("created_at"))
         leads_of_threads = ingest.changed_threads(threads, since).select("thread_uid", "lead_uid")
     if failed_threads:
+        # the load stops before writing: the message table stays as it was
         if existing is None:
             raise RuntimeError("threads responses failed on a first run; nothing to keep")
-        merged = existing.withColumn("from_batch", F.lit(False))
+        return existing.withColumn("from_batch", F.lit(False)).select(*cols, "from_batch")
+    out = run_folder(spark, "message_history_load")
+    batch = ingest.thread_messages(ingest.message_records(responses), leads_of_threads)
+    batch = batch.select(*cols, "response_id", "position")
+    order = [F.col("response_id").desc(), F.col("position").desc()]
+    if existing is None:
+        merged = latest_per_key(batch, ["uid", "thread_uid", "lead_uid"], order) \
+            .withColumn("from_batch", F.lit(True))
     else:
-        batch = ingest.thread_messages(ingest.message_records(responses), leads_of_threads)
-        batch = batch.select(*cols, "response_id", "position")
-        order = [F.col("response_id").desc(), F.col("position").desc()]
-        if existing is None:
-            merged = latest_per_key(batch, ["uid", "thread_uid", "lead_uid"], order) \
-                .withColumn("from_batch", F.lit(True))
-        else:
-            merged = ingest.merge_upsert(existing, batch, ["uid", "thread_uid", "lead_uid"], order)
+        merged = ingest.merge_upsert(existing, batch, ["uid", "thread_uid", "lead_uid"], order)
     table = _write(merged.select(*cols, "from_batch"), f"{out}/messages")
-    if not failed_threads:
-        cursor = threads.agg(F.max("last_update").alias("thread_cursor"))
-        _write(cursor, f"{out}/state/thread_cursor")
+    cursor = threads.agg(F.max("last_update").alias("thread_cursor"))
+    _write(cursor, f"{out}/state/thread_cursor")
     return table
 
 
