@@ -21,13 +21,21 @@ MARTS = [
     "dim_airbnb_reviews", "dim_booking_reviews", "dim_promo_codes", "dim_employees", "dim_messages"]
 
 
+# Marts written partitioned, so readers prune by date and rebuilds can
+# replace single months.
+PARTITIONED_MARTS = {"fct_pricing": ["year", "month"]}
+
+
 def publish(df: DataFrame, folder: str, layer: str, name: str) -> DataFrame:
     """Staging models become temp views; marts are written as replaced Parquet tables."""
     if layer == "staging":
         df.createOrReplaceTempView(name)
         return df
     path = f"{folder}/{layer}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if name in PARTITIONED_MARTS:
+        writer = writer.partitionBy(*PARTITIONED_MARTS[name])
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
