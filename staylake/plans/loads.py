@@ -3,7 +3,8 @@
 Each job triages the responses first, writes its merged tables into a
 fresh run folder under the session's checkpoint folder, then writes the
 advanced cursor or sync state - data before state, so a crash replays a
-load instead of skipping it. The returned DataFrame reads what was
+load instead of skipping it. A run holding an aborting response never
+advances its state. The returned DataFrame reads what was
 written, which also cuts the lineage of the merge.
 """
 
@@ -48,6 +49,12 @@ def kept_lead_records(spark: SparkSession, data_dir: str, responses: DataFrame)
     return ingest.since_mark(recs, "updated_at", current_lead_mark(spark, data_dir))
 
 
+def run_aborted(responses: DataFrame, run: str) -> bool:
+    """Whether any landed response of a run (hourly, daily, biweekly) is an abort."""
+    triage = ingest.response_triage(responses)
+    return _any(triage.filter((F.col("run") == run) & (F.col("label") == "abort")))
+
+
 def _lead_batch_order():
     return [F.col("updated_at").desc_nulls_last(), F.col("response_id").desc(), F.col("position").desc()]
 
@@ -232,7 +239,10 @@ def daily_property_load(spark: SparkSession, data_dir: str) -> DataFrame:
                            "updated_at").filter(F.col("uid").isNotNull())
     _write(ingest.merge_upsert(existing, batch, ["uid"], _lead_batch_order()), f"{out}/properties")
     report = _write(counts, f"{out}/report")
-    _write(changed.agg(F.max("updated_at").alias("property_cursor")), f"{out}/state/property_cursor")
+    _write(ingest.response_triage(responses), f"{out}/triage")
+    if not run_aborted(responses, "daily"):
+        # an aborted run keeps its cursor, so the next run loads these changes again
+        _write(changed.agg(F.max("updated_at").alias("property_cursor")), f"{out}/state/property_cursor")
     for df in (children_src, changed_ids, changed):
         df.unpersist()
     return report
@@ -267,7 +277,8 @@ def calendar_sync_load(spark: SparkSession, data_dir: str, today: str = TODAY) -
     table = _write(merged, f"{out}/calendar", partition_by=["month"])
     answered = fetch_successes(responses).filter(F.col("feed") == "calendar") \
         .join(due, "property_uid", "left_semi")
-    _write(sync.advance_sync_state(state, answered, today), f"{out}/state/sync_state")
+    if not run_aborted(responses, "daily"):
+        _write(sync.advance_sync_state(state, answered, today), f"{out}/state/sync_state")
     return table.drop("month")
 
 
@@ -291,6 +302,7 @@ def review_sync_load(spark: SparkSession, data_dir: str, today: str = TODAY) ->
     table = _write(staged, f"{out}/review_scores")
     answered = fetch_successes(responses).filter(F.col("feed") == "reviews_booking")
     answered = answered.join(done, "property_uid", "left_anti")
-    _write(sync.advance_sync_state(state, answered, today), f"{out}/state/sync_state")
+    if not run_aborted(responses, "daily"):
+        _write(sync.advance_sync_state(state, answered, today), f"{out}/state/sync_state")
     return table
 
