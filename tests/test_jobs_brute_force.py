@@ -393,3 +393,38 @@ def test_hourly_load_aborts_on_rate_limit(spark, sf_tiny):
     out = loads.hourly_lead_load(spark, folder).collect()
     existing = brute.current(brute.table(sf_tiny, "raw_leads"))
     assert len(out) == len(existing) and not any(r.from_batch for r in out)
+
+
+def test_daily_state_advances_only_without_aborts(spark, sf_tiny):
+    import glob
+    import os
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from staylake.operators import ingest
+    from staylake.session import checkpoint_root
+
+    responses = pq.read_table(os.path.join(sf_tiny, "api_responses.parquet"))
+    labels = ingest.response_triage(spark.createDataFrame(responses.to_pandas()))
+    aborting = {r.response_id for r in labels.filter("run = 'daily' AND label = 'abort'").collect()}
+    clean = responses.filter(pc.invert(pc.is_in(responses.column("response_id"), pa.array(sorted(aborting) or [-1]))))
+    # a made-up server error on a daily endpoint
+    extra = {c: [None] for c in responses.column_names}
+    extra.update(response_id=[10 ** 15], endpoint=["booking_status"], parent_key=["p"], status=[500],
+                 fetched_at=[responses.column("fetched_at")[0].as_py()], _load_id=["9.0"])
+    broken = pa.concat_tables([clean, pa.table(extra, schema=responses.schema)])
+    root = checkpoint_root(spark).removeprefix("file:")
+    for table, expect_state in ((clean, True), (broken, False)):
+        folder = tempfile.mkdtemp(prefix="staylake-daily-")
+        for name in os.listdir(sf_tiny):
+            if name.endswith(".parquet") and name != "api_responses.parquet":
+                os.symlink(os.path.join(sf_tiny, name), os.path.join(folder, name))
+        pq.write_table(table, os.path.join(folder, "api_responses.parquet"))
+        before = set(glob.glob(f"{root}/staylake/calendar_sync_load-*"))
+        loads.calendar_sync_load(spark, folder).count()
+        (run,) = set(glob.glob(f"{root}/staylake/calendar_sync_load-*")) - before
+        assert os.path.isdir(f"{run}/calendar")
+        assert os.path.isdir(f"{run}/state/sync_state") == expect_state
