@@ -14,6 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.session import written
 from staylake import schemas
 from staylake.functions.times import parse_date, parse_instant, utc_literal
 from staylake.operators.keys import latest_per_key
@@ -103,7 +104,7 @@ def page_chains(responses: DataFrame, endpoint: str = "leads", selector: str = "
             (F.col("records") + F.coalesce("_records", F.lit(0))).alias("records"),
             (F.col("ok") & F.coalesce("_ok", F.lit(True))).alias("ok"),
             F.when(hop, F.col("_last")).otherwise(F.col("last")).alias("last"), "is_start")
-        cur = cur.checkpoint()
+        cur = written(cur)
     pages.unpersist()
     starts = cur.filter("is_start")
     complete = F.col("ok") & F.col("last.next").isNull()

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, ANSI casts, AQE for
 # runtime re-planning of joins and skewed partitions. The jobs build wide
@@ -43,28 +42,29 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and for the tables that jobs write.
 
-    On a cluster the setting must name shared storage. Only a local-mode
-    session without the setting gets a private folder, so that tests and
-    single-machine runs work out of the box.
+    It is the one named by ``spark.checkpoint.dir`` or by
+    ``SparkContext.setCheckpointDir``. On a cluster it must be shared storage.
+    Only a local-mode session without either gets a private folder, so that
+    tests and single-machine runs work out of the box.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     if root:
         return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="staylake-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="staylake-"))
+    return context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/staylake/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder under the checkpoint root for one run of one job."""
+    return f"{checkpoint_root(spark).rstrip('/')}/staylake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the checkpoint folder."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
