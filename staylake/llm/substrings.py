@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake.llm.texts import Words, covered, map_texts, range_hashes, whole_windows, window_hashes
+from staylake.session import written
 
 #: Words that decide where a block is cut.
 SEED = 8
@@ -73,17 +74,22 @@ def block_index(docs: DataFrame, window: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """``doc_key, start, windows``: runs of windows whose words also start elsewhere."""
-    found = block_index(docs, window)
+    index = block_index(docs, window)
+    # Most seeds occur once. What is left of the index is small enough to keep.
+    seeds = index.groupBy("seed").agg(F.count("*").alias("uses"), F.max("periodic").alias("periodic")).filter(
+        "uses > 1 or periodic").select("seed")
+    found = written(index.join(seeds, "seed", "left_semi"))
     place = F.struct("doc_key", "start", "windows")
-    contents = found.groupBy("seed", "content").agg(F.count("*").alias("uses"), F.max("periodic").alias("periodic"), F.min(place).alias("first"))
-    seeds = contents.groupBy("seed").agg(
-        F.count("*").alias("contents"), F.count(F.when(F.col("uses") == 1, 1)).alias("single"))
+    contents = found.groupBy("seed", "content").agg(
+        F.count("*").alias("uses"), F.max("periodic").alias("periodic"), F.min(place).alias("first"))
     # Blocks with an equal elsewhere.
     copied = found.join(contents.filter("uses > 1").select("seed", "content"), ["seed", "content"], "left_semi").select(
         "doc_key", "start", "windows")
     # One block of each content, where a seed has several of which one is new.
     # A new block can also repeat a window within itself.
-    boundary = contents.join(seeds.filter("single > 0 and contents > 1").select("seed"), "seed", "left_semi")
+    mixed = contents.groupBy("seed").agg(F.count("*").alias("contents"), F.min("uses").alias("least")).filter(
+        "contents > 1 and least = 1").select("seed")
+    boundary = contents.join(mixed, "seed", "left_semi")
     periodic = contents.filter("uses = 1 and periodic")
     compared = boundary.select("first.*").unionByName(periodic.select("first.*")).distinct()
     parts = compared.groupBy("doc_key").agg(F.collect_list("start").alias("starts"), F.collect_list("windows").alias("lengths"))
@@ -96,7 +102,7 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
             return text, at - words.first[text], every[at].view(np.int64)
         return single_windows
 
-    windows = map_texts(docs.join(parts, "doc_key"), kernel, "start long, content long", keep=("doc_key",),
+    windows = map_texts(docs.join(parts, "doc_key"), kernel, "start long, content long", keep=("doc_id", "doc_key"),
                         also=("starts", "lengths"), flat=True)
     again = windows.groupBy("content").agg(F.count("*").alias("uses")).filter("uses > 1").select("content")
     return copied.unionByName(windows.join(again, "content", "left_semi").select(
