@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylake.session import written
+
 #: Benchmark sequences that are broadcast at most (about 16 bytes each).
 #: Beyond it Spark chooses the join by size.
 BROADCAST_ROWS = 2_000_000
@@ -96,7 +98,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     have no hits, nor has any document when the benchmark has no words. Equal
     rows get equal results. Items without an id count as hits but not as items.
     """
-    found = passages(docs, benchmark, window)
+    found = written(passages(docs, benchmark, window))
     hits = found.select("doc_id", "text_key", F.explode(F.sequence("pos", F.col("pos") + F.col("size") - 1)).alias(
         "word")).distinct().groupBy("doc_id", "text_key").agg(F.count("*").alias("n_hit"))
     items = found.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
