@@ -87,7 +87,7 @@ def span_features(span: str, before: str, words: int) -> list[float]:
             float(number and len(digits) < 9), float(13 <= len(digits) <= 19 and luhn(digits)),
             float(len(groups) == 4 and span.count(".") == 3 and number and max(groups) <= 3),
             float(number and len(groups) in (3, 4) and min(groups) >= 3 and len(digits) in (10, 11)),
-            float(span[:1] in "+("), float(len(digits) > 19),
+            float(span[:1] == "("), float(span[:1] == "+"), float(number and span[:1] == "+" and 9 <= len(digits) <= 15), float(len(digits) > 19),
             *(float(before in names) for names in _BEFORE)]
 
 
@@ -129,7 +129,8 @@ def training_lines(lines: int = 500, length: int = 12, seed: int = 5) -> list[tu
         (0, lambda: f"{word()}.{word()}@{word()}.com"), (0, lambda: f"{word()} (at) {word()} (dot) org"),
         (0, lambda: f"{word()}[at]{word()}.net"), (0, lambda: f"{word()} [at] {word()}.com"),
         (1, lambda: ".".join(str(draw.randint(1, 255)) for _ in range(4))), (2, card),
-        (3, lambda: f"+{digits(2)} {digits(3)} {digits(3)} {digits(4)}"), (3, lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"),
+        (3, lambda: f"+{digits(2)} {digits(3)} {digits(3)} {digits(4)}"), (3, lambda: f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}"),
+        (3, lambda: f"({digits(3)}) {digits(3)}-{digits(4)}"),
         (3, lambda: f"{digits(3)}-{digits(3)}-{digits(4)}"), (3, lambda: f"{digits(3)} {digits(3)} {digits(4)}"),
         (None, lambda: digits(draw.randint(1, 8))), (None, lambda: f"20{digits(2)}-0{digits(1)}-1{digits(1)}"),
         (None, lambda: f"{digits(1)}.{digits(2)}"), (None, lambda: f"{digits(2)} of {digits(3)}"), (None, lambda: digits(24)),
@@ -142,8 +143,8 @@ def training_lines(lines: int = 500, length: int = 12, seed: int = 5) -> list[tu
         while len(words) < length:
             kind, form = draw.choice(forms)
             entity = form().split(" ")
-            lead = [word() for _ in range(draw.randint(1, 3))]
-            if kind is not None and draw.random() < 0.5:
+            lead = [word() for _ in range(draw.randint(0, 3))]
+            if lead and kind is not None and draw.random() < 0.5:
                 lead[-1] = draw.choice(_BEFORE[kind])
             if len(words) + len(lead) + len(entity) > length:
                 words += [word() for _ in range(length - len(words))]
