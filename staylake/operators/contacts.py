@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake import schemas
@@ -10,10 +10,6 @@ from staylake.functions.contacts import (DEFAULT_BLOCKED_EMAIL_TEXT, clean_email
                                          clean_name, clean_phone, guest_key)
 from staylake.functions.times import parse_instant
 
-# Largest lookup that may be shipped to every task. Calling codes are
-# bounded by the number of countries; the check guards a wrong input.
-MAX_BROADCAST_CODES = 10_000
-
 # An email-like text: local part, @, domain labels, a dot and 2+ letters.
 # The look-behind and possessive local part only skip start positions inside
 # a run of local-part characters; the leftmost match is unchanged.
@@ -99,35 +95,28 @@ def _codes_by_calling_code(codes: DataFrame) -> DataFrame:
                            F.length("calling_code").alias("code_len"))
 
 
-def _checked_code_lengths(lookup: DataFrame) -> list[int]:
-    """Size check of the lookup before it is broadcast, and its code lengths.
-
-    One small aggregate over the seed: the row count must stay within
-    ``MAX_BROADCAST_CODES``; code lengths are at most a few digits.
-    """
-    stats = lookup.agg(F.count(F.lit(1)).alias("n"), F.max("code_len").alias("longest")).first()
-    if stats["n"] > MAX_BROADCAST_CODES:
-        raise ValueError(f"calling-code lookup has {stats['n']} rows; expected at most {MAX_BROADCAST_CODES}")
-    return list(range(1, (stats["longest"] or 0) + 1))
+def _code_lengths(lookup: DataFrame) -> list[int]:
+    """Every length up to that of the longest calling code, 1 without any code."""
+    return list(range(1, (lookup.agg(F.max("code_len")).first()[0] or 1) + 1))
 
 
 def phone_country(phones: DataFrame, codes: DataFrame, phone_col: str = "phone") -> DataFrame:
     """Longest calling code that prefixes each phone, its country and local number.
 
-    ``codes`` is the repaired seed. The seed is small and size-checked, so
-    every candidate prefix length is resolved with a broadcast equi-join:
-    no shuffle of the phones and no cross join.
+    ``codes`` is the repaired seed. Every candidate prefix length is resolved
+    with an equi-join, which Spark broadcasts while the seed is small: then
+    the phones aren't shuffled. Without any codes no phone has a country.
     """
     lookup = _codes_by_calling_code(codes)
-    lengths = _checked_code_lengths(lookup)
+    lengths = _code_lengths(lookup)
     out = phones
     digits = F.regexp_replace(F.col(phone_col), r"^\+", "")
     starts_plus = F.col(phone_col).startswith("+")
     for k in lengths:
-        side = F.broadcast(lookup.filter(F.col("code_len") == k).select(
+        side = lookup.filter(F.col("code_len") == k).select(
             F.col("calling_code").alias(f"_code{k}"),
             F.col("country_name").alias(f"_country{k}"),
-            F.col("expected_regex").alias(f"_regex{k}")))
+            F.col("expected_regex").alias(f"_regex{k}"))
         out = out.withColumn(f"_pre{k}", F.when(starts_plus & (F.length(digits) >= k),
                                                  F.substring(digits, 1, k)))
         out = out.join(side, out[f"_pre{k}"] == side[f"_code{k}"], "left")

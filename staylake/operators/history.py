@@ -29,7 +29,8 @@ def replay_timestamp_history(rows: DataFrame, keys: list[str], updated_at: Colum
     The open version's time is the greatest time seen before in load order
     (a row only opens a version when it raises that maximum), so one
     running-max window per key decides every row. Late rows with an equal
-    or older time record nothing. Output: the opening rows with
+    or older time record nothing, and a missing time is earlier than any
+    other. Output: the opening rows with
     ``valid_from`` (= their time) and ``valid_to``.
     """
     r = _one_row_per_load(rows, keys).withColumn("_ts", updated_at)
@@ -37,7 +38,8 @@ def replay_timestamp_history(rows: DataFrame, keys: list[str], updated_at: Colum
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     r = (r.withColumn("_first", F.row_number().over(w) == 1)
          .withColumn("_prev_max", F.max("_ts").over(before)))
-    opens = r.filter(F.col("_first") | (F.col("_ts") > F.col("_prev_max")))
+    opens = r.filter(F.col("_first") | (F.col("_ts").isNotNull() & (
+        F.col("_prev_max").isNull() | (F.col("_ts") > F.col("_prev_max")))))
     wv = Window.partitionBy(*keys).orderBy("_load_id")
     return (opens.withColumn("valid_from", F.col("_ts"))
             .withColumn("valid_to", F.lead("valid_from").over(wv))

@@ -8,16 +8,15 @@ select changed records since a high-water mark and merge into tables.
 
 from __future__ import annotations
 
-import math
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylake.session import written
 from staylake import schemas
 from staylake.functions.times import parse_date, parse_instant, utc_literal
 from staylake.operators.keys import latest_per_key
+from staylake.session import written
 from staylake.sources.api import SELECTORS, ok_responses, records
 
 DEFAULT_MARK = "2020-01-01T00:00:00Z"
@@ -60,57 +59,35 @@ def page_chains(responses: DataFrame, endpoint: str = "leads", selector: str = "
     """Rebuild cursor-paged request chains and report each chain.
 
     A chain starts at a page with no request cursor; a page's successor is
-    the page whose request cursor equals its next cursor. Chains are
-    resolved by pointer jumping: every round each page adds the summary of
-    the segment behind its current jump target and jumps twice as far, so
-    a chain of n pages needs about log2(n) join rounds, whatever its length.
-    Each round joins the frame with itself, so it is checkpointed (to the
-    session's checkpoint folder) to keep the plan from doubling.
+    the page whose request cursor equals its next cursor. Each round adds to
+    every chain the pages as far again as it already reaches, so a chain of n
+    pages needs about log2(n) rounds. A page counts once: a cursor that
+    points back closes a loop, and such a chain is never complete.
     """
-    pages = responses.filter(F.col("endpoint") == endpoint)
     body = F.from_json("body", f"struct<{selector}:array<string>,_paging:struct<_nextCursor:string>>")
-    pages = pages.select(
-        "response_id", "request_cursor", "status",
-        F.when(F.col("status") == 200, F.col("body")).alias("_b"),
-        body.alias("_p"))
-    pages = pages.select(
-        "response_id", "request_cursor",
-        F.col("_p._paging._nextCursor").alias("next_cursor"),
-        (F.col("status") == 200).alias("ok"),
-        F.when(F.col("status") == 200, F.coalesce(F.size(F.col(f"_p.{selector}")), F.lit(0)))
-        .otherwise(F.lit(0)).cast("bigint").alias("records")).cache()
-    # successor: the page whose request cursor equals this page's next cursor
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    pages = written(responses.filter(F.col("endpoint") == endpoint).select(
+        "response_id", "request_cursor", ok.alias("ok"), F.when(ok, body).alias("page")).select(
+        "response_id", "request_cursor", "ok", F.col("page._paging._nextCursor").alias("next_cursor"),
+        F.coalesce(F.size(f"page.{selector}"), F.lit(0)).cast("bigint").alias("records")))
     by_cursor = latest_per_key(pages.filter(F.col("request_cursor").isNotNull()),
-                               ["request_cursor"], [F.col("response_id").asc()]) \
-        .select(F.col("request_cursor").alias("_rc"), F.col("response_id").alias("succ"))
-    nodes = pages.join(by_cursor, pages["next_cursor"] == by_cursor["_rc"], "left").select(
-        "response_id", "succ",
-        F.lit(1).cast("bigint").alias("pages"), "records", F.coalesce("ok", F.lit(False)).alias("ok"),
-        F.struct(F.col("response_id").alias("id"), F.col("next_cursor").alias("next"),
-                 F.col("succ").alias("succ")).alias("last"),
-        F.col("request_cursor").isNull().alias("is_start"))
-    total = nodes.count()
-    rounds = max(1, math.ceil(math.log2(max(total, 2))) + 1)
-    cur = nodes
-    for _ in range(rounds):
-        nxt = cur.select(F.col("response_id").alias("_j"), F.col("succ").alias("_succ"),
-                         F.col("pages").alias("_pages"), F.col("records").alias("_records"),
-                         F.col("ok").alias("_ok"), F.col("last").alias("_last"))
-        j = cur.join(nxt, cur["succ"] == nxt["_j"], "left")
-        hop = F.col("_j").isNotNull()
-        cur = j.select(
-            "response_id", F.when(hop, F.col("_succ")).alias("succ"),
-            (F.col("pages") + F.coalesce("_pages", F.lit(0))).alias("pages"),
-            (F.col("records") + F.coalesce("_records", F.lit(0))).alias("records"),
-            (F.col("ok") & F.coalesce("_ok", F.lit(True))).alias("ok"),
-            F.when(hop, F.col("_last")).otherwise(F.col("last")).alias("last"), "is_start")
-        cur = written(cur)
-    pages.unpersist()
-    starts = cur.filter("is_start")
-    complete = F.col("ok") & F.col("last.next").isNull()
-    return starts.select(F.col("response_id").alias("first_response_id"),
-                         F.col("pages").cast("int").alias("pages"), "records",
-                         complete.alias("complete"))
+                               ["request_cursor"], [F.col("response_id").asc()])
+    jumps = pages.select(F.col("response_id").alias("from"), "next_cursor").join(
+        by_cursor.select(F.col("request_cursor").alias("next_cursor"), F.col("response_id").alias("to")),
+        "next_cursor").select("from", "to")
+    reached = pages.filter(F.col("request_cursor").isNull()).select(
+        F.col("response_id").alias("first_response_id"), "response_id")
+    before, count = 0, reached.count()
+    while count > before:
+        further = reached.join(jumps, F.col("response_id") == F.col("from")).select(
+            "first_response_id", F.col("to").alias("response_id"))
+        reached = written(reached.unionByName(further).distinct())
+        jumps = written(jumps.join(jumps.select(F.col("from").alias("to"), F.col("to").alias("twice")), "to").select(
+            "from", F.col("twice").alias("to")))
+        before, count = count, reached.count()
+    return reached.join(pages, "response_id").groupBy("first_response_id").agg(
+        F.count("*").cast("int").alias("pages"), F.sum("records").alias("records"),
+        (F.bool_and("ok") & F.bool_or(F.col("next_cursor").isNull())).alias("complete"))
 
 
 # ---------------------------------------------------------------- normalisation
@@ -213,33 +190,30 @@ def ingest_filters(responses: DataFrame, dropped_locale: str = "en-US") -> DataF
 
 # ---------------------------------------------------------------- incremental selection
 
-def high_water_mark(times: DataFrame, col: str, default: str = DEFAULT_MARK):
+def high_water_mark(times: DataFrame, col: str, default: str = DEFAULT_MARK) -> int:
     """The greatest time in ``col``, or ``default``: the stored cursor of a load.
 
     A cursor is one value of state, read once per load by a single
-    aggregate; it then filters the batch as a literal.
+    aggregate; it then filters the batch as a literal. It is returned in
+    whole microseconds since 1970, which no time zone can shift.
     """
-    value = times.agg(F.max(col).alias("mark")).first()["mark"]
-    if value is None:
-        value = times.sparkSession.range(1).select(utc_literal(default).alias("d")).first()["d"]
-    return value
+    return times.agg(F.coalesce(F.unix_micros(F.max(col)), F.unix_micros(utc_literal(default)))).first()[0]
 
 
-def since_mark(batch: DataFrame, ts_col: str, mark) -> DataFrame:
+def since_mark(batch: DataFrame, ts_col: str, mark: int) -> DataFrame:
     """Rows at or after the mark (inclusive); unparseable or missing times drop."""
-    return batch.filter(F.col(ts_col).isNotNull() & (F.col(ts_col) >= F.lit(mark)))
+    return batch.filter(F.col(ts_col).isNotNull() & (F.col(ts_col) >= F.timestamp_micros(F.lit(mark))))
 
 
-def incremental_since(batch: DataFrame, ts_col: str, mark) -> DataFrame:
+def incremental_since(batch: DataFrame, ts_col: str, mark: int) -> DataFrame:
     """Rows at or after the mark, with ``new_mark`` on every row.
 
     ``new_mark`` is the greatest of the mark and every kept time: the
     cursor the load stores after writing.
     """
     kept = since_mark(batch, ts_col, mark)
-    newest = kept.agg(F.max(ts_col).alias("m")).first()["m"]
-    new_mark = mark if newest is None or newest < mark else newest
-    return kept.withColumn("new_mark", F.lit(new_mark).cast("timestamp"))
+    newest = kept.agg(F.unix_micros(F.max(ts_col))).first()[0]
+    return kept.withColumn("new_mark", F.timestamp_micros(F.lit(max(mark, newest or mark))))
 
 
 def lead_records(responses: DataFrame) -> DataFrame:

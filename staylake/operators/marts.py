@@ -89,6 +89,19 @@ def fct_bookings(leads: DataFrame, orders: DataFrame, properties: DataFrame,
     return out
 
 
+def order_revenue(leads: DataFrame, orders: DataFrame) -> DataFrame:
+    """What the booking fact says on revenue, for leads with an order.
+
+    ``leads`` has ``lead_id`` and ``lead_status``. Threads, listings and
+    agencies add nothing to these columns, so they aren't read.
+    """
+    zero = F.lit(0).cast(MONEY)
+    gross = F.coalesce("rent_gross_amount", zero) + F.coalesce("total_fees", zero)
+    return orders.join(leads, "lead_id").select(
+        "lead_id", "order_id", "lead_status", gross.cast(MONEY).alias("gross_revenue"),
+        F.col("updated_at").alias("order_updated_at"))
+
+
 def fct_order_transactions(transactions: DataFrame) -> DataFrame:
     t = transactions.filter(F.col("status") == "SUCCESS")
     zero = F.lit(0).cast(MONEY)

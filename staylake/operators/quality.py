@@ -73,8 +73,7 @@ def quality_report(models: dict[str, DataFrame], unique: list[tuple[str, str]],
 
 def assert_passed(report: DataFrame) -> None:
     """Raise when any check of a report failed; a gate before publishing."""
-    failed = report.filter(~F.col("passed")).select("check_type", "model", "column_name", "failures") \
-        .limit(20).collect()
+    failed = report.filter(~F.col("passed")).select("check_type", "model", "column_name", "failures").collect()
     if failed:
         detail = ", ".join(f"{r.check_type} {r.model}.{r.column_name}={r.failures}" for r in failed)
         raise ValueError(f"data tests failed: {detail}")

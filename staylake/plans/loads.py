@@ -64,8 +64,11 @@ def _lead_batch_order():
 def hourly_lead_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge changed lead records, with repaired assignees, into the lead table.
 
-    A rate-limited (429) lead-list response aborts the load before anything
-    is written: the result is then the existing table, unchanged.
+    A rate-limited (429) lead-list response aborts the load: the result is
+    then the existing table, unchanged. With a 429 on any other response of
+    the hourly run the merged rows are returned but nothing is written, and
+    with any other aborting response the cursor and the ledger stay as they
+    are, so the next run takes these records again.
     """
     ensure_utc(spark)
     responses = read_responses(spark, data_dir)
@@ -79,8 +82,6 @@ def hourly_lead_load(spark: SparkSession, data_dir: str) -> DataFrame:
                "from_batch"]
     if _any(responses.filter((F.col("endpoint") == "leads") & (F.col("status") == 429))):
         return existing.withColumn("from_batch", F.lit(False)).select(*columns)
-    out = run_folder(spark, "hourly_lead_load")
-    _write(triage, f"{out}/triage")
     batch = kept_lead_records(spark, data_dir, responses).select(
         "response_id", "position", F.col("rec.uid").alias("uid"),
         F.col("rec.propertyUid").alias("property_uid"), F.col("rec.status").alias("status"),
@@ -93,8 +94,14 @@ def hourly_lead_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "assignee", F.when(repaired, F.col("_detail_assignee")).otherwise(F.col("assignee")))
     batch = batch.drop("_detail_uid", "_has_assignee", "_detail_assignee")
     merged = ingest.merge_upsert(existing, batch, ["uid"], _lead_batch_order())
-    table = _write(merged.select(*columns, F.coalesce(F.col("_repaired"), F.lit(False)).alias("_repaired")),
-                   f"{out}/leads")
+    merged = merged.select(*columns, F.coalesce(F.col("_repaired"), F.lit(False)).alias("_repaired"))
+    if _any(responses.filter(F.col("endpoint").isin(*ingest.HOURLY) & (F.col("status") == 429))):
+        return merged.drop("_repaired")
+    out = run_folder(spark, "hourly_lead_load")
+    _write(triage, f"{out}/triage")
+    table = _write(merged, f"{out}/leads")
+    if run_aborted(responses, "hourly"):
+        return table.drop("_repaired")
     _write(table.agg(F.max("updated_at").alias("lead_cursor")), f"{out}/state/lead_cursor")
     ledger = read_table(spark, data_dir, "enrichment_ledger").select("endpoint", "uid")
     repaired_ids = table.filter("_repaired").select(F.lit("lead_detail").alias("endpoint"), "uid")
@@ -173,8 +180,9 @@ def message_history_load(spark: SparkSession, data_dir: str, since: str = CHANGE
     else:
         merged = ingest.merge_upsert(existing, batch, ["uid", "thread_uid", "lead_uid"], order)
     table = _write(merged.select(*cols, "from_batch"), f"{out}/messages")
-    cursor = threads.agg(F.max("last_update").alias("thread_cursor"))
-    _write(cursor, f"{out}/state/thread_cursor")
+    if not run_aborted(responses, "hourly"):
+        cursor = threads.agg(F.max("last_update").alias("thread_cursor"))
+        _write(cursor, f"{out}/state/thread_cursor")
     return table
 
 

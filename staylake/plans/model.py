@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylake.functions.contacts import DEFAULT_BLOCKED_EMAIL_TEXT
 from staylake.operators import contacts, conversations, marts, staging
@@ -177,6 +178,11 @@ class RentalModel:
     def fct_bookings(self) -> DataFrame:
         return self.fct_bookings_internal.select(*marts.FCT_BOOKINGS_COLUMNS)
 
+    @cached_property
+    def order_revenue(self) -> DataFrame:
+        leads = self.current_leads.select(F.col("uid").alias("lead_id"), F.col("status").alias("lead_status"))
+        return marts.order_revenue(leads, self.stg_orders)
+
     @cached_property
     def fct_order_transactions(self) -> DataFrame:
         return marts.fct_order_transactions(self.stg_transactions)

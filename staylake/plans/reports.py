@@ -15,12 +15,12 @@ from staylake.sources.api import records
 
 def recent_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most recently updated bookings."""
-    return reports.recent_bookings(RentalModel(spark, data_dir).fct_bookings)
+    return reports.recent_bookings(RentalModel(spark, data_dir).order_revenue)
 
 
 def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings and gross revenue for the 30 latest order-update days."""
-    return reports.revenue_by_day(RentalModel(spark, data_dir).fct_bookings)
+    return reports.revenue_by_day(RentalModel(spark, data_dir).order_revenue)
 
 
 def payments_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,22 +106,6 @@ PROMO_CODE_RECORD = (
     f"value:{MONEY},status:string,singleUsage:boolean,validFromUtcDateTime:string,"
     "validToUtcDateTime:string,expirationUtcDateTime:string>")
 
-# Legacy listing resources that are no longer landed but still modelled.
-PROPERTY_FEE_RECORD = (
-    f"struct<uid:string,name:string,type:string,scope:string,taxationRate:{MONEY},"
-    f"amount:{MONEY},airbnbType:string,bookingDotComType:string,vrboType:string,"
-    "updatedUtcDateTime:string>")
-PROPERTY_PHOTO_RECORD = (
-    "struct<uid:string,displayOrder:bigint,description:string,originalImageUrl:string,"
-    "largeThumbnailUrl:string,mediumThumbnailUrl:string,smallThumbnailUrl:string,"
-    "previewUrl:string,updatedUtcDateTime:string>")
-PROPERTY_ROOM_RECORD = (
-    "struct<uid:string,roomNumber:bigint,roomType:string,"
-    "beds:struct<kingBeds:bigint,queenBeds:bigint,doubleBeds:bigint,singleBeds:bigint,"
-    "sofaBeds:bigint>,updatedUtcDateTime:string>")
-RATE_MULTIPLIERS_RECORD = (
-    f"struct<airbnbRateMultiplier:{MONEY},bookingDotComRateMultiplier:{MONEY},"
-    f"vrboRateMultiplier:{MONEY}>")
 
 # Landed raw tables and their declared columns, read with these schemas
 # instead of inferring them from file footers.

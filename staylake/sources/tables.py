@@ -40,7 +40,9 @@ def try_read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame |
     """The table, or None when nothing has been landed under that name."""
     try:
         return read_table(spark, data_dir, name)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -48,7 +48,9 @@ def hash_part(keys: list[str], buckets: int) -> Column:
 def committed_manifest(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame | None:
     try:
         m = spark.read.parquet(f"{target}/manifest")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before_batch is not None:
         m = m.filter(F.col("batch") < before_batch)
