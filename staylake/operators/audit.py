@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.times import load_instant, utc_literal
+from staylake.operators.ingest import load_run
 from staylake.sources.tables import try_read_table
 
 # Freshness limits in hours (warn, error) per raw table and cadence.
@@ -95,3 +96,18 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# The same limits for the endpoints of each run.
+RUN_LIMITS = {"hourly": HOURLY_LIMITS, "daily": DAILY_LIMITS, "biweekly": BIWEEKLY_LIMITS}
+
+
+def source_freshness_by_endpoint(responses: DataFrame, as_of: str) -> DataFrame:
+    """Age in hours of each endpoint's latest response against the limits of its run."""
+    last = responses.groupBy("endpoint").agg(F.max("fetched_at").alias("last_response_at"))
+    age = (F.unix_micros(utc_literal(as_of)) - F.unix_micros("last_response_at")) / F.lit(3.6e9)
+    run = load_run(F.col("endpoint"))
+    above = [F.coalesce(*[F.when(run == name, F.col("age_hours") > limits[i]) for name, limits in RUN_LIMITS.items()])
+             for i in (0, 1)]
+    return last.withColumn("age_hours", age).withColumn(
+        "status", F.when(above[1], "error").when(above[0], "warn").otherwise("pass"))

@@ -89,3 +89,27 @@ def apply_check_snapshot(history: DataFrame | None, source: DataFrame, keys: lis
     still_open = open_.join(changed_keys, keys, "left_anti")
     opened = src.join(changed_keys.unionByName(new_keys), keys, "left_semi")
     return closed.unionByName(to_close).unionByName(still_open).unionByName(opened, allowMissingColumns=True)
+
+
+def apply_timestamp_run(history: DataFrame, batch: DataFrame, keys: list[str], updated_at: str) -> DataFrame:
+    """Move a history forward by one run of newly landed rows, by their update time.
+
+    ``batch`` has one row per key. A row opens a version if its key has none
+    or its time is strictly later than the open version's, which it closes.
+    ``change`` says what the run did to a version: opened, closed or kept.
+    Applying a run again changes nothing.
+    """
+    open_now = history.filter(F.col("valid_to").isNull()).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("valid_from").alias("_from"))
+    same = [F.col(k) == F.col(f"_{k}") for k in keys]
+    later = F.col("_from").isNull() | (F.col(updated_at) > F.col("_from"))
+    opened = batch.join(open_now.withColumn("_known", F.lit(True)), same, "left").filter(
+        F.col("_known").isNull() | (F.col(updated_at).isNotNull() & later)).select(
+        *batch.columns, F.col(updated_at).alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit("opened").alias("change"))
+    ends = opened.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("valid_from").alias("_end"))
+    closes = F.col("valid_to").isNull() & F.col("_end").isNotNull()
+    former = history.join(ends, same, "left").withColumn(
+        "change", F.when(closes, "closed").otherwise("kept")).withColumn(
+        "valid_to", F.coalesce("valid_to", "_end")).drop("_end", *[f"_{k}" for k in keys])
+    return former.unionByName(opened)

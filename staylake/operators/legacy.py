@@ -1,8 +1,8 @@
 """Legacy listing models: property fees, photos, rooms and channel rate multipliers.
 
-Their sources are no longer landed by the current loads, but the models
-and their history are kept so old exports can still be modelled. Inputs
-are raw rows with the API's camelCase fields.
+Their resources are no longer fetched, but the landed records and their
+history are kept. Inputs are raw rows with the API's camelCase fields, as
+:func:`resource_rows` gives them.
 """
 
 from __future__ import annotations
@@ -19,6 +19,27 @@ BED_COUNTS = "struct<singleBed:bigint,doubleBed:bigint,queenBed:bigint,kingBed:b
 MULTIPLIER = f"struct<value:{schemas.MONEY}>"
 
 
+# Fields of each resource's record; nested values stay JSON text.
+RECORDS = {
+    "property_fees": f"name string, type string, scope string, amount {schemas.MONEY}, amountType string, "
+                     f"taxationRate {schemas.MONEY}, optional boolean, attestation boolean, "
+                     "longTermStayExemption bigint, pmsType string, airbnbType string, bookingDotComType string",
+    "property_photos": "roomUid string, airbnbRoomId string, description string, displayOrder bigint, "
+                       "originalImageUrl string, largeScaleImageUrl string, mediumScaleImageUrl string, "
+                       "largeThumbnailScaleImageUrl string, mediumThumbnailScaleImageUrl string",
+    "property_rooms": "roomType string, roomNumber bigint, hasPrivateBathroom boolean, bedCounts string",
+    "rate_multipliers": "AIRBNB string, GOOGLE string, BOOKING_COM string",
+}
+
+
+def resource_rows(landed: DataFrame, resource: str) -> DataFrame:
+    """Every landed record of one resource with its fields as columns."""
+    return landed.filter(F.col("resource") == resource).select(
+        "uid", F.col("property_uid").alias("propertyUid"), F.col("updated_utc_date_time").alias("updatedUtcDateTime"),
+        "_load_id", F.from_json("record", RECORDS[resource]).alias("rec")).select(
+        "uid", "propertyUid", "updatedUtcDateTime", "_load_id", "rec.*")
+
+
 def stg_property_fees(raw_fees: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fee definitions per property: scope, amount, tax rate and per-channel fee types.
 
@@ -40,7 +61,7 @@ def stg_property_photos(raw_photos: DataFrame, keep: tuple[str, ...] = ()) -> Da
     """Photos with five image sizes; an empty description becomes null."""
     return raw_photos.select(*keep,
         F.col("uid").alias("property_photo_id"), F.col("propertyUid").alias("property_id"),
-        F.col("pmpRoomUid").alias("room_id"), F.col("airbnbRoomId").alias("airbnb_room_id"),
+        F.col("roomUid").alias("room_id"), F.col("airbnbRoomId").alias("airbnb_room_id"),
         nullif_empty(F.col("description")).alias("description"),
         F.col("displayOrder").cast("bigint").alias("display_order"),
         F.col("originalImageUrl").alias("original_image_url"),
@@ -75,9 +96,10 @@ def dim_property_rooms(rooms: DataFrame) -> DataFrame:
     return rooms.orderBy("property_id", "room_number")
 
 
-def stg_rate_multipliers(raw_multipliers: DataFrame) -> DataFrame:
+def stg_rate_multipliers(raw_multipliers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Channel rate multipliers under the constant key ``global_rates``."""
     return raw_multipliers.select(
+        *keep,
         F.lit("global_rates").alias("multiplier_id"),
         F.from_json("AIRBNB", MULTIPLIER).getField("value").alias("airbnb_rate_multiplier"),
         F.from_json("GOOGLE", MULTIPLIER).getField("value").alias("google_rate_multiplier"),

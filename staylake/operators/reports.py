@@ -113,3 +113,31 @@ def lead_conversion_by_source(bookings: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("booked"), F.col("revenue"))).cast(schemas.MONEY).alias("booked_revenue"))
     return agg.withColumn("conversion_rate", F.round(
         F.col("booked_leads").cast("decimal(20,0)") / F.col("leads"), 4).cast("double"))
+
+
+def outstanding_balances(orders: DataFrame, booked: DataFrame, paid: DataFrame) -> DataFrame:
+    """Orders of booked leads whose total differs from what was paid on them.
+
+    A positive balance is still owed, a negative one was charged too much.
+    """
+    net = F.coalesce("net_paid", F.lit(0)).cast(schemas.MONEY)
+    return orders.join(booked, "lead_id").join(paid, "order_id", "left").select(
+        "order_id", "lead_id", "currency", "check_in_date", F.col("total_amount").cast(schemas.MONEY).alias("total_amount"),
+        net.alias("net_paid"), (F.col("total_amount") - net).cast(schemas.MONEY).alias("balance")).filter("balance <> 0")
+
+
+def calendar_conflicts(stays: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Nights that are booked twice, booked but for sale, or blocked for no booking.
+
+    A stay covers the nights from check-in up to the day before check-out.
+    """
+    nights = stays.filter("check_out_date > check_in_date").select("property_id", F.explode(
+        F.sequence("check_in_date", F.date_sub("check_out_date", 1))).alias("date"))
+    booked = nights.groupBy("property_id", "date").agg(F.count("*").alias("booked_leads"))
+    days = calendar.select("property_id", "date", "is_unavailable", "unavailability_reason")
+    leads = F.coalesce("booked_leads", F.lit(0)).cast("bigint")
+    return booked.join(days, ["property_id", "date"], "full").select(
+        "property_id", "date", leads.alias("booked_leads"), (leads > 1).alias("double_booked"),
+        ((leads > 0) & F.coalesce(~F.col("is_unavailable"), F.lit(False))).alias("open_for_sale"),
+        ((leads == 0) & F.coalesce(F.col("unavailability_reason") == "BOOKING", F.lit(False))).alias("booking_missing")).filter(
+        "double_booked or open_for_sale or booking_missing")

@@ -57,3 +57,8 @@ def api_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Age of each raw table's latest load against its cadence limits."""
     return audit.source_freshness(spark, data_dir, as_of)
+
+
+def source_freshness_by_endpoint(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Age of the latest landed response of each API endpoint against its cadence limits."""
+    return audit.source_freshness_by_endpoint(read_responses(spark, data_dir), as_of)

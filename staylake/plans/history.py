@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.times import parse_date, parse_instant
-from staylake.operators import history
+from staylake.operators import history, ingest, legacy
+from staylake.operators.keys import latest_per_key
 from staylake.plans.model import RentalModel
+from staylake.session import ensure_utc, run_folder
+from staylake.sources.api import read_responses
 from staylake.sources.tables import read_table
 
 RUN_AS_OF = "2026-07-01T00:00:00Z"
@@ -48,3 +51,48 @@ def snapshot_promo_codes(spark: SparkSession, data_dir: str, as_of: str = RUN_AS
         "promo_code_id", "status", "value", F.col("valid_to").alias("valid_to_at"))
     h = history.apply_check_snapshot(existing, src, ["promo_code_id"], ["status", "value", "valid_to_at"], as_of)
     return h.select("promo_code_id", "status", "value", "valid_to_at", "valid_from", "valid_to")
+
+
+def booking_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking history after one run over the newly landed lead records.
+
+    The next history is written to a folder of its own, so the former one
+    stays whole if the run fails.
+    """
+    ensure_utc(spark)
+    former = snapshot_bookings(spark, data_dir)
+    batch = latest_per_key(
+        ingest.lead_records(read_responses(spark, data_dir)).filter(F.col("rec.uid").isNotNull()).withColumn(
+            "lead_id", F.col("rec.uid")), ["lead_id"],
+        [F.col("updated_at").desc_nulls_last(), F.col("response_id").desc(), F.col("position").desc()])
+    after = history.apply_timestamp_run(
+        former, batch.select("lead_id", F.col("rec.status").alias("lead_status"), "updated_at"), ["lead_id"], "updated_at")
+    path = f"{run_folder(spark, 'booking_history')}/history"
+    after.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def legacy_property_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the listing fees, photos, rooms and rate multipliers.
+
+    Fees, photos and rooms open a version with a newer update time, the
+    multipliers with a changed value. One row per version.
+    """
+    ensure_utc(spark)
+    landed, keep = read_table(spark, data_dir, "raw_listing_resources"), ("_load_id",)
+    rows = {name: legacy.resource_rows(landed, name) for name in legacy.RECORDS}
+    models = (
+        ("property_fees", legacy.stg_property_fees(rows["property_fees"], keep), "property_fee_id"),
+        ("property_photos", legacy.stg_property_photos(rows["property_photos"], keep), "property_photo_id"),
+        ("property_rooms", legacy.stg_property_rooms(rows["property_rooms"], keep), "room_id"))
+    multipliers = history.replay_check_history(
+        legacy.stg_rate_multipliers(rows["rate_multipliers"], keep), ["multiplier_id"], legacy.MULTIPLIER_COLUMNS)
+    out = multipliers.select(
+        F.lit("rate_multipliers").alias("model"), F.col("multiplier_id").alias("record_id"),
+        F.lit(None).cast("string").alias("property_id"), F.lit(None).cast("timestamp").alias("updated_at_utc"),
+        "valid_from", "valid_to")
+    for model, staged, key in models:
+        out = out.unionByName(legacy.timestamp_history(staged, key).select(
+            F.lit(model).alias("model"), F.col(key).alias("record_id"), "property_id", "updated_at_utc",
+            "valid_from", "valid_to"))
+    return out

@@ -314,3 +314,32 @@ def review_sync_load(spark: SparkSession, data_dir: str, today: str = TODAY) ->
         _write(sync.advance_sync_state(state, answered, today), f"{out}/state/sync_state")
     return table
 
+
+
+# ---------------------------------------------------------------- employees & promo codes
+
+def biweekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed employees and promo codes into their tables, beside the agencies.
+
+    Pages that failed give no rows and remove none. The run is recorded as
+    done only without an aborting response; ``run_completed`` says so.
+    """
+    ensure_utc(spark)
+    responses = read_responses(spark, data_dir)
+    completed = not run_aborted(responses, "biweekly")
+    full_name = F.concat(F.coalesce("rec.firstName", F.lit("")), F.lit(" "), F.coalesce("rec.lastName", F.lit("")))
+    out = run_folder(spark, "biweekly_load")
+    tables = [current_rows(read_table(spark, data_dir, "raw_agency")).select(
+        F.lit("agency").alias("resource"), "uid", F.col("uid").alias("agency_id"), "name", F.col("_load_id").alias("load_id"))]
+    for resource, endpoint, ddl, name in (
+            ("employee", "employees", schemas.EMPLOYEE_RECORD, full_name),
+            ("promo_code", "promo_codes", schemas.PROMO_CODE_RECORD, F.col("rec.code"))):
+        landed = records(responses, endpoint, ddl).withColumn("uid", F.col("rec.uid")).filter(F.col("uid").isNotNull())
+        latest = latest_per_key(landed, ["uid"], [F.col("response_id").desc(), F.col("position").desc()])
+        table = _write(latest.select("rec.*", name.alias("_name"), "_load_id"), f"{out}/{endpoint}")
+        tables.append(table.select(F.lit(resource).alias("resource"), "uid", F.col("agencyUid").alias("agency_id"),
+                                   F.col("_name").alias("name"), F.col("_load_id").alias("load_id")))
+    if completed:
+        _write(responses.agg(F.max("_load_id").alias("last_biweekly_load")), f"{out}/state/biweekly_run")
+    agencies, employees, promo_codes = tables
+    return agencies.unionByName(employees).unionByName(promo_codes).withColumn("run_completed", F.lit(completed))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake import schemas
-from staylake.functions.times import parse_instant
-from staylake.operators import reports
+from staylake.functions.times import parse_instant, parse_local_date
+from staylake.operators import guests, reports
 from staylake.operators.keys import latest_per_key
 from staylake.plans.model import RentalModel
+from staylake.session import ensure_utc
 from staylake.sources.api import records
+from staylake.sources.tables import read_table
 
 
 def recent_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +83,44 @@ def lead_conversion_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     m = RentalModel(spark, data_dir)
     bookings = m.fct_bookings.join(m.stg_leads.select("lead_id", "lead_source"), "lead_id", "left")
     return reports.lead_conversion_by_source(bookings)
+
+
+def promo_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 promo codes redeemed on the most orders."""
+    redeemed = read_table(spark, data_dir, "raw_promo_redemptions").select(
+        F.col("order_uid").alias("order_id"), F.col("promo_code_uid").alias("promo_code_id"))
+    return reports.promo_usage(RentalModel(spark, data_dir).stg_promo_codes, redeemed)
+
+
+def _all_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return guests.all_leads(*[read_table(spark, data_dir, t) for t in ("raw_leads", "raw_leads_archive")])
+
+
+def guest_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of guests who booked again, by agency and month of their first booking."""
+    return guests.guest_repeat_rate(_all_leads(spark, data_dir))
+
+
+def guest_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads of one person, found through shared emails and phones."""
+    return guests.guest_matching(_all_leads(spark, data_dir))
+
+
+def outstanding_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of booked leads that are not paid exactly, with the arrival date."""
+    m = RentalModel(spark, data_dir)
+    booked = m.current_leads.filter("status = 'BOOKED'").select(
+        F.col("uid").alias("lead_id"), parse_local_date(F.col("check_in_local_date_time")).alias("check_in_date"))
+    paid = m.fct_order_transactions.select("order_id", "net_paid")
+    return reports.outstanding_balances(m.stg_orders, booked, paid)
+
+
+def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights on which bookings and calendar disagree."""
+    m = RentalModel(spark, data_dir)
+    stays = m.current_leads.filter("status = 'BOOKED'").select(
+        F.col("property_uid").alias("property_id"),
+        parse_local_date(F.col("check_in_local_date_time")).alias("check_in_date"),
+        parse_local_date(F.col("check_out_local_date_time")).alias("check_out_date"))
+    return reports.calendar_conflicts(stays, m.stg_calendar)

@@ -7,8 +7,8 @@ import os
 
 import pytest
 
-from _checks.legacy.legacy_property_models import legacy_property_models
 from staylake.operators import legacy
+from staylake.plans.history import legacy_property_models
 
 
 def session():
@@ -45,7 +45,7 @@ def test_legacy_job_on_tables():
     open_versions = out.filter("valid_to IS NULL").groupBy("model", "record_id").count()
     assert open_versions.filter("count != 1").count() == 0
     assert {r.model for r in out.select("model").distinct().collect()} == {
-        "property_photos", "property_rooms", "property_fees"}
+        "property_photos", "property_rooms", "property_fees", "rate_multipliers"}
 
 
 def test_legacy_marts_order_rows():
@@ -60,7 +60,7 @@ def test_legacy_marts_order_rows():
     photos = spark.createDataFrame(
         [("a", "p1", None, None, "", 2, "u", "u", "u", "u", "u", None),
          ("b", "p1", None, None, "front", 1, "u", "u", "u", "u", "u", None)],
-        "uid string, propertyUid string, pmpRoomUid string, airbnbRoomId string, description string, "
+        "uid string, propertyUid string, roomUid string, airbnbRoomId string, description string, "
         "displayOrder int, originalImageUrl string, largeScaleImageUrl string, mediumScaleImageUrl string, "
         "largeThumbnailScaleImageUrl string, mediumThumbnailScaleImageUrl string, updatedUtcDateTime string")
     got = [(r.property_photo_id, r.description) for r in
