@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.operators import contacts, guests, history, ingest
+from staylake.operators import components, contacts, guests, history, ingest
 from staylake.plans import loads, reports
 from staylake.plans import history as history_jobs
 from staylake.sources.tables import read_table
@@ -124,3 +124,9 @@ def test_phones_without_calling_codes(spark):
 def test_revenue_reports_read_no_messages(spark, sf_tiny):
     for job in (reports.revenue_by_day, reports.recent_bookings):
         assert "raw_messages" not in job(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_components_of_a_long_path(spark):
+    edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
+    found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
