@@ -7,7 +7,7 @@ stamp a run time take it as ``as_of`` instead of reading the clock.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylake import schemas
@@ -15,7 +15,7 @@ from staylake.functions.contacts import (DEFAULT_BLOCKED_EMAIL_TEXT, clean_email
                                          clean_name, clean_phone, guest_key)
 from staylake.functions.text import capitalize, nullif_empty, strip_ws
 from staylake.functions.times import parse_date, parse_instant, parse_local_date, utc_literal
-from staylake.operators.contacts import thread_emails, thread_lead_summary
+from staylake.operators.contacts import thread_lead_summary
 from staylake.operators.conversations import dedupe_messages
 from staylake.operators.fees import fee_total_columns
 from staylake.operators.keys import latest_per_key, round_ratio
@@ -49,14 +49,15 @@ def stg_messages(raw_messages: DataFrame) -> DataFrame:
         F.get(att, 0).getField("uri").alias("first_attachment_uri"))
 
 
-def thread_spans(summary: DataFrame) -> DataFrame:
+def thread_spans(summary: DataFrame, *more: str) -> DataFrame:
     """Per (thread, lead) with a lead: first and last time and distinct messages.
 
-    ``summary`` is :func:`thread_lead_summary` of the landed messages.
+    ``summary`` is :func:`thread_lead_summary` of the landed messages; ``more``
+    names further columns of it to keep.
     """
     return summary.filter(F.col("lead_uid").isNotNull()).select(
         F.col("thread_uid").alias("thread_id"), F.col("lead_uid").alias("lead_id"),
-        "created_at", "last_updated_at", "message_count")
+        *more, "created_at", "last_updated_at", "message_count")
 
 
 def stg_threads(raw_messages: DataFrame, summary: DataFrame | None = None) -> DataFrame:
@@ -67,9 +68,9 @@ def stg_threads(raw_messages: DataFrame, summary: DataFrame | None = None) -> Da
     """
     if summary is None:
         summary = thread_lead_summary(raw_messages)
-    emails = thread_emails(summary).select(F.col("thread_uid").alias("thread_id"), "email")
-    return thread_spans(summary).join(emails, "thread_id", "left").select(
-        "thread_id", "lead_id", "email", "created_at", "last_updated_at", "message_count")
+    # The summary has a row for each lead of a thread, which are few.
+    thread = Window.partitionBy("thread_uid")
+    return thread_spans(summary.withColumn("email", F.max_by("email", "email_order").over(thread)), "email")
 
 
 def lead_threads(threads: DataFrame) -> DataFrame:

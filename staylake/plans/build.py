@@ -49,6 +49,10 @@ def model_build(spark: SparkSession, data_dir: str, fail_on_test_failure: bool =
     """
     m = RentalModel(spark, data_dir)
     folder = run_folder(spark, "model_build")
+    # Guests and data tests read the booking fact too: it is computed once.
+    facts = f"{folder}/work/bookings"
+    m.fct_bookings_internal.write.parquet(facts)
+    m.fct_bookings_internal = spark.read.parquet(facts)
     report = quality.quality_report({n: getattr(m, n) for n in
                                      {*(x for x, _ in UNIQUE_CHECKS), *NOT_NULL_CHECKS,
                                       *(r.child_model for r in RELATIONSHIPS),

@@ -10,18 +10,18 @@ written, which also cuts the lineage of the merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake import schemas
-from staylake.functions.times import parse_date, parse_instant
+from staylake.functions.times import parse_date, parse_instant, utc_literal
 from staylake.operators import enrich, ingest, sync
 from staylake.operators.keys import latest_per_key
 from staylake.plans.ingestion import (BACKFILL_END, BACKFILL_START, CHANGED_SINCE, TODAY,
                                       fetch_successes)
 from staylake.session import ensure_utc, run_folder
 from staylake.sources.api import read_responses, records
-from staylake.sources.tables import current_rows, read_table, try_read_table
+from staylake.sources.tables import current_rows, read_if_present, read_table, try_read_table
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -343,3 +343,48 @@ def biweekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
         _write(responses.agg(F.max("_load_id").alias("last_biweekly_load")), f"{out}/state/biweekly_run")
     agencies, employees, promo_codes = tables
     return agencies.unionByName(employees).unionByName(promo_codes).withColumn("run_completed", F.lit(completed))
+
+
+# ---------------------------------------------------------------- loads that continue from each other
+
+def resumed_lead_loads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Run every landed lead load that no earlier call ran, in order.
+
+    A load merges its rows updated at or after the cursor that the load before
+    it left, and misses the others. ``folder`` keeps the merged table, with all
+    landed columns, and the cursor between calls; the cursor is written last,
+    so a call that fails is run again. Returns each lead's merged version and
+    how many loads missed it.
+    """
+    ensure_utc(spark)
+    folder = (folder or run_folder(spark, "resumed_lead_loads")).rstrip("/")
+    cursors = read_if_present(spark, f"{folder}/cursor")
+    last = None if cursors is None else cursors.orderBy(F.col("run").desc()).first()
+    run = 1 + (last["run"] if last else 0)
+    landed = read_table(spark, data_dir, "raw_leads")
+    columns = landed.columns
+    if last:
+        landed = landed.filter(F.col("_load_id") > last["load_id"])
+    table = spark.read.parquet(f"{folder}/leads/run={last['run']}") if last else None
+    start = F.lit(last["mark"]) if last else F.unix_micros(utc_literal(ingest.DEFAULT_MARK))
+    rows = landed.dropDuplicates(["uid", "_load_id"]).withColumn(
+        "_at", F.unix_micros(parse_instant(F.get_json_object("metadata", "$.updatedUtcDateTime"))))
+    # One row per load: the cursor it finds is the greatest time of all before it.
+    before = Window.orderBy("_load_id").rowsBetween(Window.unboundedPreceding, -1)
+    marks = rows.groupBy("_load_id").agg(F.max("_at").alias("_newest")).select(
+        "_load_id", F.greatest(start, F.max("_newest").over(before)).alias("_mark"))
+    merged = F.coalesce(F.col("_at") >= F.col("_mark"), F.lit(False))
+    batch = rows.join(marks, "_load_id").groupBy("uid").agg(
+        F.max_by(F.struct(*columns), F.when(merged, F.col("_load_id"))).alias("lead"),
+        F.count(F.when(~merged, 1)).alias("missed_loads"))
+    if table is not None:
+        batch = table.unionByName(batch).groupBy("uid").agg(
+            F.max_by("lead", "lead._load_id").alias("lead"), F.sum("missed_loads").alias("missed_loads"))
+    newest = rows.agg(F.max("_load_id").alias("load_id"), F.greatest(start, F.max("_at")).alias("mark")).first()
+    if newest["load_id"] is not None:
+        table = _write(batch, f"{folder}/leads/run={run}")
+        spark.createDataFrame([(run, newest["load_id"], newest["mark"])], "run int, load_id string, mark long").write.mode(
+            "append").parquet(f"{folder}/cursor")
+    table = batch if table is None else table
+    return table.select("uid", F.col("lead.status").alias("status"), parse_instant(F.get_json_object(
+        "lead.metadata", "$.updatedUtcDateTime")).alias("updated_at"), F.col("lead._load_id").alias("merged_load_id"), "missed_loads")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylake.functions.times import parse_date, parse_instant
 from staylake.session import ensure_utc, run_folder
-from staylake.sources.tables import read_table, table_path
+from staylake.sources.tables import read_if_present, read_table, table_path
 from staylake.streaming.upsert import hash_part, read_current, stream_upsert
 
 # Default hash buckets of the lead and message targets. A micro-batch
@@ -17,10 +17,25 @@ from staylake.streaming.upsert import hash_part, read_current, stream_upsert
 KEY_BUCKETS = 16
 
 
-def _run(spark: SparkSession, data_dir: str, table: str, project, keys, part, job: str) -> DataFrame:
+def _run(spark: SparkSession, data_dir: str, table: str, project, keys, job: str,
+         buckets: int | None, folder: str | None) -> DataFrame:
+    """Stream a landed table into its target and return the target.
+
+    ``folder`` keeps target and checkpoint between runs: a later run reads
+    only what was landed since. The number of buckets is stored with the
+    target and can't change later. Without a folder the run starts anew.
+    """
     ensure_utc(spark)
-    folder = run_folder(spark, job)
-    target, checkpoint = f"{folder}/target", f"{folder}/checkpoint"
+    folder = folder or run_folder(spark, job)
+    target, checkpoint, settings = f"{folder}/target", f"{folder}/checkpoint", f"{folder}/settings"
+    if buckets is not None:
+        stored = read_if_present(spark, settings)
+        if stored is None:
+            spark.createDataFrame([(buckets,)], "buckets int").write.parquet(settings)
+        else:
+            buckets = stored.first()["buckets"]
+    part = (lambda: hash_part(keys, buckets)) if buckets is not None else (
+        lambda: F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none")))
     schema = read_table(spark, data_dir, table).schema
     q = stream_upsert(spark, table_path(data_dir, table), schema, project, keys, part, target, checkpoint)
     q.awaitTermination()
@@ -45,22 +60,21 @@ def calendar_rows(df: DataFrame) -> DataFrame:
                      F.col("availability__unavailable").alias("unavailable"), "_load_id")
 
 
-def stream_lead_upsert(spark: SparkSession, data_dir: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+def stream_lead_upsert(spark: SparkSession, data_dir: str, buckets: int = KEY_BUCKETS,
+                       folder: str | None = None) -> DataFrame:
     """Landed lead rows streamed into a lead table upserted by uid."""
-    return _run(spark, data_dir, "raw_leads", lead_rows, ["uid"],
-                lambda: hash_part(["uid"], buckets), "stream_lead_upsert")
+    return _run(spark, data_dir, "raw_leads", lead_rows, ["uid"], "stream_lead_upsert", buckets, folder)
 
 
-def stream_message_upsert(spark: SparkSession, data_dir: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+def stream_message_upsert(spark: SparkSession, data_dir: str, buckets: int = KEY_BUCKETS,
+                          folder: str | None = None) -> DataFrame:
     """Landed messages streamed into a table upserted by (uid, thread, lead)."""
-    keys = ["uid", "thread_uid", "lead_uid"]
-    return _run(spark, data_dir, "raw_messages", message_rows, keys,
-                lambda: hash_part(keys, buckets), "stream_message_upsert")
+    return _run(spark, data_dir, "raw_messages", message_rows, ["uid", "thread_uid", "lead_uid"],
+                "stream_message_upsert", buckets, folder)
 
 
-def stream_calendar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_calendar_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Landed calendar rows streamed into a calendar upserted by (property, date);
     each batch rewrites only the months it touches."""
     return _run(spark, data_dir, "raw_property_calendar", calendar_rows, ["property_uid", "date"],
-                lambda: F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("none")),
-                "stream_calendar_upsert")
+                "stream_calendar_upsert", None, folder)

@@ -6,6 +6,8 @@ version of a key is its row with the greatest ``_load_id`` (sortable text).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,16 +38,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def try_read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """The table, or None when nothing has been landed under that name."""
+def unless_absent(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None when its path doesn't exist."""
     try:
-        return read_table(spark, data_dir, name)
+        return read()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
+def try_read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The table, or None when nothing has been landed under that name."""
+    return unless_absent(lambda: read_table(spark, data_dir, name))
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at a path, or None when there is none yet."""
+    return unless_absent(lambda: spark.read.parquet(path))
+
+
 def current_rows(df: DataFrame, keys: tuple[str, ...] = ("uid",)) -> DataFrame:
     """Current version per key: the row with the greatest ``_load_id``."""
     return latest_per_key(df, list(keys), [F.col("_load_id").desc()])

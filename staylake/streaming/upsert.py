@@ -23,12 +23,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylake.operators.keys import latest_per_key
+from staylake.sources.tables import read_if_present
 
 
 def stream_path(path: str) -> str:
@@ -46,11 +46,8 @@ def hash_part(keys: list[str], buckets: int) -> Column:
 
 
 def committed_manifest(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame | None:
-    try:
-        m = spark.read.parquet(f"{target}/manifest")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    m = read_if_present(spark, f"{target}/manifest")
+    if m is None:
         return None
     if before_batch is not None:
         m = m.filter(F.col("batch") < before_batch)
@@ -90,7 +87,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: st
         current = current.withColumn("part", part)
         merged = latest_per_key(current.unionByName(b.select(current.columns)), keys,
                                 [F.col("_load_id").desc()])
-        (merged.repartition("part").write.mode("overwrite").partitionBy("part")
+        # Spark cuts large parts into several tasks and joins small ones.
+        (merged.hint("rebalance", "part").write.mode("overwrite").partitionBy("part")
          .parquet(f"{target}/data/batch={batch_id}"))
         manifest = spark.createDataFrame([(p,) for p in touched], "part " + _part_type(b)) \
             .withColumn("batch", F.lit(batch_id))
