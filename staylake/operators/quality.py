@@ -7,6 +7,7 @@ every check with its failure count so callers can refuse to publish.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,32 @@ def check_relationship(child: DataFrame, parent: DataFrame, rel: Relationship) -
                           F.col("child_value").cast("string").alias("child_value"), "rows")
 
 
+def model_tests(models: dict[str, DataFrame], unique: dict[str, list[str]], not_null: dict[str, list[str]],
+                parents: dict[tuple[str, str], tuple[str, str]]) -> DataFrame:
+    """One row per test: ``check_type, model, column_name, failures``.
+
+    ``unique`` holds the key of each model: failures are keys in several rows,
+    nulls equal. ``parents`` maps a model's column to the column it refers to:
+    failures are rows whose value has no parent, nulls left out.
+    """
+    def result(kind: str, model: str, column: str, failures: DataFrame) -> DataFrame:
+        return failures.select(F.lit(kind).alias("check_type"), F.lit(model).alias("model"),
+                               F.lit(column).alias("column_name"), F.col("failures").cast("bigint").alias("failures"))
+
+    tests = []
+    for model, key in unique.items():
+        repeated = models[model].groupBy(*key).count().filter("count > 1")
+        tests.append(result("unique", model, ",".join(key), repeated.agg(F.count("*").alias("failures"))))
+    for model, columns in not_null.items():
+        tests.append(check_not_null(models[model], model, columns).select(
+            F.lit("not_null").alias("check_type"), "model", "column_name", F.col("nulls").alias("failures")))
+    for (child, column), (parent, key) in parents.items():
+        known = models[parent].select(F.col(key).alias("_parent")).distinct()
+        orphans = models[child].filter(F.col(column).isNotNull()).join(known, F.col(column) == F.col("_parent"), "left_anti")
+        tests.append(result("relationships", child, column, orphans.agg(F.count("*").alias("failures"))))
+    return reduce(DataFrame.unionByName, tests)
+
+
 def quality_report(models: dict[str, DataFrame], unique: list[tuple[str, str]],
                    not_null: dict[str, list[str]], relationships: list[Relationship]) -> DataFrame:
     """One row per check: check_type, model, column_name, failures, passed."""
@@ -71,6 +98,11 @@ def quality_report(models: dict[str, DataFrame], unique: list[tuple[str, str]],
                       (F.col("failures") == 0).alias("passed"))
 
 
+def assert_no_failures(tests: DataFrame) -> None:
+    """Raise when any test failed, naming every one of them."""
+    assert_passed(tests.withColumn("passed", F.col("failures") == 0))
+
+
 def assert_passed(report: DataFrame) -> None:
     """Raise when any check of a report failed; a gate before publishing."""
     failed = report.filter(~F.col("passed")).select("check_type", "model", "column_name", "failures").collect()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylake import schemas
+from staylake.functions.times import parse_date
 
 
 def recent_bookings(bookings: DataFrame, n: int = 20) -> DataFrame:
@@ -141,3 +142,22 @@ def calendar_conflicts(stays: DataFrame, calendar: DataFrame) -> DataFrame:
         ((leads > 0) & F.coalesce(~F.col("is_unavailable"), F.lit(False))).alias("open_for_sale"),
         ((leads == 0) & F.coalesce(F.col("unavailability_reason") == "BOOKING", F.lit(False))).alias("booking_missing")).filter(
         "double_booked or open_for_sale or booking_missing")
+
+
+def owner_statements(orders: DataFrame, property_owners: DataFrame, owners: DataFrame) -> DataFrame:
+    """Nights, rent, commission and payout by owner, property, month and currency.
+
+    ``orders`` has ``property_id, currency`` and the ``nights`` sold (date and
+    amount each), so a stay over a month's end counts in both months. Without
+    an owner's commission rate the commission and the payout are unknown.
+    """
+    nights = orders.select("property_id", "currency", F.explode("nights").alias("night")).select(
+        "property_id", "currency", parse_date(F.col("night.date")).alias("date"),
+        F.coalesce("night.amount", F.lit(0)).alias("amount")).filter("date is not null")
+    sold = nights.groupBy("property_id", F.trunc("date", "month").alias("month"), "currency").agg(
+        F.count("*").alias("nights"), F.sum("amount").cast(schemas.MONEY).alias("gross_rent"))
+    owned = sold.join(property_owners.filter("owner_id is not null").select("property_id", "owner_id"), "property_id").join(
+        owners.select("owner_id", "commission_rate"), "owner_id", "left")
+    commission = F.round(F.col("gross_rent") * F.col("commission_rate") / 100, 2).cast(schemas.MONEY)
+    return owned.select("owner_id", "property_id", "month", "currency", "nights", "gross_rent", commission.alias("commission"),
+                        (F.col("gross_rent") - commission).cast(schemas.MONEY).alias("payout"))

@@ -12,7 +12,7 @@ from staylake.operators.keys import latest_per_key
 from staylake.plans.model import RentalModel
 from staylake.session import ensure_utc
 from staylake.sources.api import records
-from staylake.sources.tables import read_table
+from staylake.sources.tables import current_rows, read_table
 
 
 def recent_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +124,12 @@ def calendar_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         parse_local_date(F.col("check_in_local_date_time")).alias("check_in_date"),
         parse_local_date(F.col("check_out_local_date_time")).alias("check_out_date"))
     return reports.calendar_conflicts(stays, m.stg_calendar)
+
+
+def owner_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of each owner for the nights sold in their properties."""
+    m = RentalModel(spark, data_dir)
+    booked = m.current_leads.filter("status = 'BOOKED'").select(F.col("uid").alias("lead_uid"), F.col("property_uid").alias("property_id"))
+    orders = current_rows(m.raw("raw_orders")).join(booked, "lead_uid").select(
+        "property_id", "currency", F.from_json("rent", schemas.ORDER_RENT).getField("rentBreakdowns").alias("nights"))
+    return reports.owner_statements(orders, m.stg_property_owners, m.stg_owners)

@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from staylake.operators import components, contacts, guests, history, ingest
+from staylake.operators import components, contacts, guests, history, ingest, quality
 from staylake.plans import loads, reports
 from staylake.plans import history as history_jobs
 from staylake.sources.tables import read_table
@@ -130,3 +130,16 @@ def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
     assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
+
+
+def test_model_tests_find_planted_faults(spark):
+    """Each kind of test names a fault that is planted in made-up rows."""
+    models = {"parent": spark.createDataFrame([("p",), ("p",), (None,), (None,)], "id string"),
+              "child": spark.createDataFrame([("p", 1), ("gone", 2), (None, None)], "parent_id string, n int")}
+    tests = quality.model_tests(models, {"parent": ["id"], "child": ["parent_id", "n"]}, {"child": ["n"]},
+                                {("child", "parent_id"): ("parent", "id")})
+    assert {tuple(r) for r in tests.collect()} == {
+        ("unique", "parent", "id", 2), ("unique", "child", "parent_id,n", 0), ("not_null", "child", "n", 1),
+        ("relationships", "child", "parent_id", 1)}
+    with pytest.raises(ValueError, match="parent.id=2.*child"):
+        quality.assert_no_failures(tests)
