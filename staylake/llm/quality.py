@@ -19,6 +19,10 @@ from staylake.llm.texts import Words, map_texts
 from staylake.llm.traits import TRAITS, traits
 
 
+#: Traits that count. Numbers in a text, such as an address, don't make it poor.
+COUNTED = [i for i, name in enumerate(TRAITS) if name != "digits"]
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights over a text's traits, their squares and products."""
@@ -41,9 +45,9 @@ def widened(rows: np.ndarray) -> np.ndarray:
 
 
 def text_traits(texts: pa.Array) -> np.ndarray:
-    """One row of traits for each whole text."""
+    """One row of the counted traits for each whole text."""
     words = Words(texts)
-    return traits(words, words.hashes(), words.bounds, words.first)
+    return traits(words, words.hashes(), words.bounds, words.first)[:, COUNTED]
 
 
 def minimised(gradient, size: int, steps: int = 600, rate: float = 0.03) -> np.ndarray:
@@ -71,7 +75,7 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(kept_unlabelled[best] / kept_positive[best], 0.05, 0.98))
 
 
-def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, decay: float = 1e-4) -> QualityModel:
+def fit_quality(positive: np.ndarray, unlabelled: np.ndarray, decay: float = 3e-3) -> QualityModel:
     """Fit a model to the traits of trusted and of unlabelled texts."""
     both = np.concatenate([positive, unlabelled])
     centre, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
@@ -116,10 +120,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 8_000) -> Qu
     texts = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("chosen id"))
     rows = map_texts(texts, lambda: lambda x: (pa.array(list(text_traits(x)), pa.list_(pa.float64())),),
                      "traits array<double>", keep=("kind",)).toPandas()
-    each = [np.array(rows.loc[rows["kind"] == k, "traits"].tolist()).reshape(-1, len(TRAITS)) for k in (1, 0)]
+    each = [np.array(rows.loc[rows["kind"] == k, "traits"].tolist()).reshape(-1, len(COUNTED)) for k in (1, 0)]
     if not len(each[0]) or not len(each[1]):
-        size = widened(np.zeros((1, len(TRAITS)))).shape[1]
-        return QualityModel(np.zeros(len(TRAITS)), np.ones(len(TRAITS)), np.zeros(size), 0.5)
+        size = widened(np.zeros((1, len(COUNTED)))).shape[1]
+        return QualityModel(np.zeros(len(COUNTED)), np.ones(len(COUNTED)), np.zeros(size), 0.5)
     return fit_quality(*each)
 
 
