@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,28 @@ from staylake.operators.keys import latest_per_key
 from staylake.sources.api import has_key, lead_detail_record, ok_responses
 
 
+@dataclass(frozen=True)
+class RepairRule:
+    """Which nested field of a table's records is repaired, and from where.
+
+    ``field`` (JSON text) is incomplete when it is an object without a value
+    at ``id_path``. The responses of ``detail`` hold the complete record under
+    ``record_key``, or as the whole body when that key is absent, and there
+    the field is named ``detail_field``.
+    """
+
+    table: str
+    field: str
+    detail: str
+    record_key: str
+    detail_field: str
+    id_path: str = "uid"
+
+
+#: Repairs known to be needed: lead lists leave out who a lead is assigned to.
+REPAIR_RULES = (RepairRule("raw_leads", "assignee", "lead_detail", "lead", "assignee"),)
+
+
 def incomplete(json_col: Column, id_path: str = "uid") -> Column:
     """True when the JSON value is an object whose id is missing or null.
 
@@ -61,3 +87,35 @@ def enriched_ledger(ledger: DataFrame, responses: DataFrame, endpoint: str = "le
                                                    F.col("parent_key").alias("uid")).distinct()
     fresh = new.join(before, ["endpoint", "uid"], "left_anti").withColumn("newly_added", F.lit(True))
     return before.withColumn("newly_added", F.lit(False)).unionByName(fresh)
+
+
+def detail_values(responses: DataFrame, rule: RepairRule) -> DataFrame:
+    """Per record, the field's value in its latest detail response that has a
+    body. Records whose detail lacks the field are left out."""
+    latest = latest_per_key(ok_responses(responses, rule.detail), ["parent_key"], [F.col("response_id").desc()])
+    body = F.try_parse_json("body")
+    record = F.when(has_key(F.col("body"), rule.record_key),
+                    F.try_variant_get(body, f"$.{rule.record_key}", "variant")).otherwise(body)
+    return latest.select(F.col("parent_key").alias("detail_uid"),
+                         F.try_variant_get(record, f"$.{rule.detail_field}", "variant").alias("found")).filter(
+        "found is not null")
+
+
+def repair_fields(records: DataFrame, responses: DataFrame, rule: RepairRule) -> DataFrame:
+    """``table, field, uid, value, patched`` of each record that a rule finds incomplete.
+
+    ``value`` is the whole field as JSON text after the repair. A null in the
+    detail is taken over; without a detail value the old one stays.
+    """
+    broken = records.filter(incomplete(F.col(rule.field), rule.id_path)).select("uid", F.col(rule.field).alias("old"))
+    details = detail_values(responses, rule)
+    patched = F.col("found").isNotNull()
+    new = F.when(~F.is_variant_null("found"), F.to_json("found"))
+    return broken.join(details, F.col("uid") == F.col("detail_uid"), "left").select(
+        F.lit(rule.table).alias("table"), F.lit(rule.field).alias("field"), "uid",
+        F.when(patched, new).otherwise(F.col("old")).alias("value"), patched.alias("patched"))
+
+
+def repair_by_rules(tables: dict[str, DataFrame], responses: DataFrame, rules: Iterable[RepairRule]) -> DataFrame:
+    """The repairs of all rules; ``tables`` holds the current records by table name."""
+    return reduce(DataFrame.unionByName, [repair_fields(tables[r.table], responses, r) for r in rules])

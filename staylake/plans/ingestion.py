@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +107,13 @@ def patch_from_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.patch_from_detail(leads, read_responses(spark, data_dir))
 
 
+def repair_by_rules(spark: SparkSession, data_dir: str,
+                    rules: Sequence[enrich.RepairRule] = enrich.REPAIR_RULES) -> DataFrame:
+    """Incomplete nested fields of all tables that have repair rules, repaired from landed detail responses."""
+    tables = {r.table: current_rows(read_table(spark, data_dir, r.table)) for r in rules}
+    return enrich.repair_by_rules(tables, read_responses(spark, data_dir), rules)
+
+
 def enriched_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repaired-id ledger with this load's non-empty detail responses added."""
     return enrich.enriched_ledger(read_table(spark, data_dir, "enrichment_ledger"),

@@ -111,6 +111,23 @@ def test_patch_from_detail_key_presence(spark):
     assert inc == {"a": True, "b": True, "c": True, "d": False, "e": False}
 
 
+def test_repair_by_rules(spark):
+    """Each table is repaired by its own rule: whole fields, explicit nulls included."""
+    leads = spark.createDataFrame([("a", '{"uid":null,"type":"EMPLOYEE"}'), ("b", '{"type":"EMPLOYEE"}'), ("c", '{"uid":null}'),
+                                   ("d", '{"uid":"u"}'), ("e", None), ("f", "not json")], "uid string, assignee string")
+    homes = spark.createDataFrame([("p", '{"name":"x"}'), ("q", '{"code":"k"}')], "uid string, main_contact string")
+    rows = [(1, "lead_detail", "a", None, 200, '{"lead":{"assignee":{"uid":"old"}}}'),
+            (2, "lead_detail", "a", None, 200, '{"lead":{"assignee":{"uid":"x","more":[1]}}}'),
+            (3, "lead_detail", "b", None, 200, '{"uid":"b","assignee":null}'),
+            (4, "lead_detail", "c", None, 200, '{"lead":{"uid":"c"}}'), (5, "lead_detail", "d", None, 200, '{"assignee":{"uid":"y"}}'),
+            (6, "home_detail", "p", None, 200, '{"home":{"mainContact":{"code":"z"}}}')]
+    rules = [*enrich.REPAIR_RULES, enrich.RepairRule("homes", "main_contact", "home_detail", "home", "mainContact", "code")]
+    got = enrich.repair_by_rules({"raw_leads": leads, "homes": homes}, responses(spark, rows), rules).collect()
+    value = {(r.table, r.field, r.uid): (json.loads(r.value) if r.value else None, r.patched) for r in got}
+    assert value == {("raw_leads", "assignee", "a"): ({"uid": "x", "more": [1]}, True), ("raw_leads", "assignee", "b"): (None, True),
+                     ("raw_leads", "assignee", "c"): ({"uid": None}, False), ("homes", "main_contact", "p"): ({"code": "z"}, True)}
+
+
 def test_response_triage_policy(spark):
     rows = [(1, "leads", None, None, 200, "{}"), (2, "lead_detail", None, None, 404, None),
             (3, "orders", None, None, 500, None), (4, "calendar", None, None, None, None),
