@@ -95,16 +95,18 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
         def found(text: bytes) -> tuple:
             words = text.translate(_NORMAL).split()
             normal = b" " + b" ".join(words) + b" "
+            spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == 32)
+            before = lambda at: int(np.searchsorted(spaces, at))  # spaces before a place
             places, labels = [], set()
             for phrase, label in exact:
                 at = normal.find(phrase)
                 while at >= 0:
-                    places.append(normal.count(b" ", 0, at))
+                    places.append(before(at))
                     labels.add(label)
                     at = normal.find(phrase, at + 1)
             fuzzy = search.find(normal)
-            spans = sorted({(normal.count(b" ", 0, max(a, 1)) - 1 + (normal[a:a + 1] == b" " and a > 0),
-                             normal.count(b" ", 0, b) - 1 - (normal[b - 1:b] == b" "), label) for a, b, label, _ in fuzzy})
+            spans = sorted({(before(max(a, 1)) - 1 + (normal[a:a + 1] == b" " and a > 0),
+                             before(b) - 1 - (normal[b - 1:b] == b" "), label) for a, b, label, _ in fuzzy})
             every = labels | {label for _, _, label, _ in fuzzy}
             return (len(words), len(places), min(places, default=None), max(places, default=None),
                     ",".join(sorted(labels)), ",".join(sorted(every)), ",".join(f"{x}:{a}:{b}" for a, b, x in spans),
