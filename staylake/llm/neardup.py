@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from staylake.llm.texts import Words, map_texts, mixed, range_hashes
 from staylake.operators.components import connected_components
-from staylake.session import written
+from staylake.session import run_folder, written
 
 #: MinHashes in a group, and groups in each of the two collections.
 GROUP, GROUPS = 2, 8
@@ -173,6 +173,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: int = 80) ->
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One document of each group of near-duplicates, all columns kept."""
-    dropped = near_duplicates(docs, **options).filter("not kept").select(F.col("doc_id").alias("dropped id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped id"), "left_anti")
+    """One row of each group of near-duplicates, all columns kept.
+
+    Every row is a document of its own here, whatever its id: copies under one
+    id or without any are reduced to one row, and different texts under one id
+    are judged apart. The row with the smallest id stays, one without an id
+    only where no other has one. Rows without words all stay.
+    """
+    # Keys of rows hold only for one reading, so the rows are written with them.
+    folder = run_folder(docs.sparkSession, "distinct")
+    docs.withColumn("row key", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    groups = near_duplicates(rows.select(F.col("row key").alias("doc_id"), "text"), **options)
+    ids = rows.select("row key", F.col("doc_id").alias("id"))
+    kept = groups.join(ids, F.col("doc_id") == F.col("row key")).groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "row key"))["row key"].alias("kept key"))
+    return rows.join(kept, F.col("row key") == F.col("kept key"), "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
