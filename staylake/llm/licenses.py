@@ -23,8 +23,11 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Longer notices that are looked for with errors.
+#: Notices that are looked for with errors. "cc by" isn't among them: with one
+#: wrong letter it is other words.
 NOTICES = {
+    "apache license": "apache",
+    "mit license": "mit",
     "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "licensed under the apache license": "apache",
@@ -38,6 +41,10 @@ NOTICES = {
 #: One error is allowed for so many characters of a notice.
 CHARACTERS_PER_ERROR = 12
 
+#: A shorter notice has one error too if so many characters follow its first
+#: word. That word has to be right: "it license" doesn't speak of MIT.
+LEAST_REST = 7
+
 _NORMAL = bytes(bytes([b]).lower()[0] if ALPHANUMERIC[b] else 32 for b in range(256))
 
 
@@ -53,9 +60,14 @@ class Notices:
     def __init__(self, notices: dict[str, str]):
         self.notices = []
         for phrase, label in notices.items():
+            whole, head = phrase.encode(), b""
             errors = len(phrase) // CHARACTERS_PER_ERROR
-            pattern = regex.compile(b"(?be)(?:" + regex.escape(phrase.encode(), literal_spaces=True) + b"){e<=%d}" % errors)
-            self.notices.append((phrase.encode(), label, errors, pattern, pieces(phrase.encode(), errors)))
+            if not errors and len(phrase.partition(" ")[2]) >= LEAST_REST:
+                whole, errors = b" " + whole, 1
+                head = whole[:whole.index(b" ", 1)]
+            exact, rest = (regex.escape(part, literal_spaces=True) for part in (head, whole[len(head):]))
+            pattern = regex.compile(b"(?be)" + exact + b"(?:" + rest + b"){e<=%d}" % errors)
+            self.notices.append((whole, label, errors, pattern, [(0, head)] if head else pieces(whole, errors)))
 
     def find(self, text: bytes) -> list[tuple[int, int, str, float]]:
         """Start, end, label and similarity (0 to 1) of each notice."""
@@ -72,6 +84,16 @@ class Notices:
         return sorted(found)
 
 
+def outermost(spans: set[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The spans in order, without those inside another of the same label."""
+    found, reached = [], {}
+    for first, last, label in sorted(spans, key=lambda s: (s[0], -s[1], s[2])):
+        if last > reached.get(label, -1):
+            found.append((first, last, label))
+            reached[label] = last
+    return found
+
+
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,
                   keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """License phrases and notices in each whole text.
@@ -105,8 +127,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
                     labels.add(label)
                     at = normal.find(phrase, at + 1)
             fuzzy = search.find(normal)
-            spans = sorted({(before(max(a, 1)) - 1 + (normal[a:a + 1] == b" " and a > 0),
-                             before(b) - 1 - (normal[b - 1:b] == b" "), label) for a, b, label, _ in fuzzy})
+            spans = outermost({(before(max(a, 1)) - 1 + (normal[a:a + 1] == b" " and a > 0),
+                                before(b) - 1 - (normal[b - 1:b] == b" "), label) for a, b, label, _ in fuzzy})
             every = labels | {label for _, _, label, _ in fuzzy}
             return (len(words), len(places), min(places, default=None), max(places, default=None),
                     ",".join(sorted(labels)), ",".join(sorted(every)), ",".join(f"{x}:{a}:{b}" for a, b, x in spans),
