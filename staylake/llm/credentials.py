@@ -28,9 +28,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-#: Tokens that could be a credential: long, with a digit.
+#: Tokens that could be a credential, by their length alone.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-_DIGIT = re.compile(r"[0-9]")
 
 #: Letters and digits of a format are alike; other characters stand for themselves.
 _SYMBOLS = str.maketrans({c: group[0] for group in (
@@ -85,6 +84,9 @@ class Automaton:
             else:
                 self.next[source][symbol] = like
                 waiting += self.merge(like, state, set(settled))
+        place = {state: i for i, state in enumerate(settled)}
+        self.next = [{symbol: place[target] for symbol, target in self.next[s].items()} for s in settled]
+        self.uses = [self.uses[s] for s in settled]
 
     def alike(self, one: int, two: int) -> bool:
         """Whether no continuation of two states differs by more than chance."""
@@ -127,7 +129,7 @@ class Automaton:
         return total
 
 
-def labelled_tokens(count: int = 60, seed: int = 3) -> tuple[list[str], list[str]]:
+def labelled_tokens(count: int = 200, seed: int = 3) -> tuple[list[str], list[str]]:
     """Made-up credentials in the formats of common services, and ordinary
     identifiers of similar length. None of them was ever valid."""
     draw = random.Random(seed)
@@ -143,6 +145,12 @@ def labelled_tokens(count: int = 60, seed: int = 3) -> tuple[list[str], list[str
              lambda: word().capitalize() + word().capitalize() + word().capitalize() + some(digits, 2),
              lambda: f"20{some(digits, 2)}-{some(digits, 2)}-{some(digits, 2)}-{word()}-{word()}", lambda: word() + word() + word() + some(digits, 1),
              lambda: (word() + word() + word()).upper() + some(digits, 2)]
+    # Without digits: names in code, headings, paths and compounds.
+    name = lambda: some(small, draw.randint(2, 9)).capitalize()
+    plain += [lambda: draw.choice("_-").join(word().upper() for _ in range(3)), lambda: "".join(name() for _ in range(draw.randint(3, 6))),
+              lambda: some(large, draw.randint(2, 4)) + name() + name() + name(), lambda: word() + name() + some(large, draw.randint(2, 4)) + name(),
+              lambda: "-".join(name() for _ in range(3)), lambda: "/" + "/".join(draw.choice([word, name])() for _ in range(4)),
+              lambda: word() + word() + word(), lambda: "_".join(name() for _ in range(3)), lambda: draw.choice("-=_/+") * draw.randint(16, 40)]
     return [f() for f in secrets for _ in range(count)], [f() for f in plain for _ in range(count)]
 
 
@@ -174,7 +182,7 @@ def find_secrets(docs: DataFrame, least_score: float = 0.15, keep: tuple[str, ..
     def found(text: str) -> tuple:
         base = patterned(text)
         more = [("learnt", *m.span()) for m in _CANDIDATE.finditer(text)
-                if _DIGIT.search(m[0]) and token_score(m[0], secret, plain) >= least_score]
+                if token_score(m[0], secret, plain) >= least_score]
         every = sorted(base + apart(more, base), key=in_order)
         return *(sum(s[0] == k for s in base) for k in KINDS), digest(base), joined(every)
 
