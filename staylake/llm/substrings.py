@@ -1,14 +1,13 @@
-"""Removing passages that repeat across a corpus, by relative Lempel-Ziv parsing.
+"""Removing passages that repeat across a corpus, by equal hashes of blocks.
 
-The corpus is its own reference. Every document is cut into blocks at places
-that its content decides, so that equal passages are cut alike wherever they
-stand, and the blocks are indexed by their content. A document is then parsed
-against that index, dealt over the whole cluster: a block that has an equal
-elsewhere is copied whole, and neighbouring copied blocks make one long factor.
+Every document is cut into blocks at places that its content decides, so that
+equal passages are cut alike wherever they stand, and the blocks are indexed by
+their content over the whole cluster. All words of a block that has an equal
+elsewhere are repeated.
 
-A repeated passage can begin or end inside a block. Such a block at a factor's
-boundary is not in the index, though its seed (the eight words that decided
-the cut) is, and only there are single windows compared.
+A repeated passage can begin or end inside a block. Such a block has no equal,
+though its seed (the eight words that decided the cut) occurs elsewhere, and
+only there are single windows compared.
 """
 
 from __future__ import annotations
