@@ -1,7 +1,7 @@
 """The operators applied to the tables of a data folder.
 
-Each function takes ``(spark, data_dir)``, reads whole tables and returns one
-row for each document.
+Each function takes ``(spark, data_dir)`` and reads whole tables. It returns one
+row for each document or vector, the search one for each result.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.llm import (
-    credentials, decontaminate, licenses, lines, mixing, neardup, personal, quality, substrings, tokens,
+    compression, credentials, decontaminate, licenses, lines, mixing, neardup, personal, quality, resampling, search,
+    substrings, tokens,
 )
+from staylake.session import written
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -79,3 +81,35 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of each document, by shingles of four words."""
     return neardup.near_duplicates(read(spark, data_dir, "documents"), shingle=4)
+
+
+#: DuckDB SQL for :func:`nearest_vectors`.
+NEAREST_VECTORS_SQL = """
+WITH whole AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS components FROM embeddings
+    WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.components, c.components)::BIGINT AS score
+    FROM whole q JOIN whole c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each embedding, its error, and the error of all embeddings with its label."""
+    codes, codebooks = compression.compress(read(spark, data_dir, "embeddings"))
+    codes = written(codes)
+    labels = codes.groupBy(F.col("label").alias("of label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(compression.fingerprint(codebooks)).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings most similar to each one whose id is divisible by 20."""
+    return search.top_inner_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the rank of those drawn for it."""
+    return resampling.importance_ranks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
