@@ -116,6 +116,16 @@ def repair_fields(records: DataFrame, responses: DataFrame, rule: RepairRule) ->
         F.when(patched, new).otherwise(F.col("old")).alias("value"), patched.alias("patched"))
 
 
+def with_repairs(records: DataFrame, responses: DataFrame, rule: RepairRule) -> DataFrame:
+    """The records with a rule's field repaired, and ``repaired`` where the detail had a value for it."""
+    details = detail_values(responses, rule)
+    repaired = incomplete(F.col(rule.field), rule.id_path) & F.col("found").isNotNull()
+    new = F.when(~F.is_variant_null("found"), F.to_json("found"))
+    return records.join(details, F.col("uid") == F.col("detail_uid"), "left").withColumn(
+        "repaired", F.coalesce(repaired, F.lit(False))).withColumn(
+        rule.field, F.when(F.col("repaired"), new).otherwise(F.col(rule.field))).drop("detail_uid", "found")
+
+
 def repair_by_rules(tables: dict[str, DataFrame], responses: DataFrame, rules: Iterable[RepairRule]) -> DataFrame:
     """The repairs of all rules; ``tables`` holds the current records by table name."""
     return reduce(DataFrame.unionByName, [repair_fields(tables[r.table], responses, r) for r in rules])

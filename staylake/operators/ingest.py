@@ -12,6 +12,7 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staylake import schemas
 from staylake.functions.times import parse_date, parse_instant, utc_literal
@@ -97,6 +98,24 @@ def snake_case(name: str) -> str:
     return re.sub(r"([A-Z])", r"_\1", name).lower()
 
 
+def camel_case(name: str) -> str:
+    """snake_case to camelCase; two underscores lead into a nested object."""
+    return re.sub(r"_([a-z])", lambda m: m[1].upper(), name.replace("__", "."))
+
+
+def table_rows(responses: DataFrame, endpoint: str, columns: str) -> DataFrame:
+    """An endpoint's records as whole rows of the table that they are landed in.
+
+    ``columns`` is the table's DDL. Nested values become JSON text. The parent
+    key and the place in the responses come along.
+    """
+    recs = records(responses, endpoint, "variant")
+    landed = {"_load_id": F.col("_load_id"), "_loaded_at": F.col("fetched_at")}
+    return recs.select("response_id", "position", "parent_key", *[
+        landed.get(f.name, F.try_variant_get("rec", f"$.{camel_case(f.name)}", f.dataType.simpleString())).alias(f.name)
+        for f in StructType.fromDDL(columns)])
+
+
 def record_variants(responses: DataFrame, endpoint: str) -> DataFrame:
     """Records of an endpoint as VARIANT values with their position."""
     path, kind = SELECTORS[endpoint]

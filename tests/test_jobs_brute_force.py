@@ -426,5 +426,5 @@ def test_daily_state_advances_only_without_aborts(spark, sf_tiny):
         before = set(glob.glob(f"{root}/staylake/calendar_sync_load-*"))
         loads.calendar_sync_load(spark, folder).count()
         (run,) = set(glob.glob(f"{root}/staylake/calendar_sync_load-*")) - before
-        assert os.path.isdir(f"{run}/calendar")
-        assert os.path.isdir(f"{run}/state/sync_state") == expect_state
+        assert os.path.isdir(f"{run}/raw_property_calendar/commits")
+        assert os.path.isdir(f"{run}/sync_state") == expect_state

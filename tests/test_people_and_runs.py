@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staylake.operators import components, contacts, guests, history, ingest, quality
 from staylake.plans import loads, reports
 from staylake.plans import history as history_jobs
+from staylake.sources.lasting import LastingTable
 from staylake.sources.tables import read_table
 
 
@@ -99,20 +100,23 @@ def test_marks_do_not_depend_on_a_time_zone(spark):
 
 @pytest.mark.parametrize("endpoint, status, wrote, state", [
     ("lead_detail", 429, False, False), ("leads", 500, True, False), ("lead_detail", 404, True, True)])
-def test_hourly_loads_keep_their_cursor_after_an_abort(spark, sf_tiny, monkeypatch, endpoint, status, wrote, state):
+def test_hourly_loads_keep_their_cursor_after_an_abort(spark, sf_tiny, monkeypatch, tmp_path, endpoint, status, wrote, state):
     """Errors are planted for the test in otherwise good responses."""
     hourly = read_table(spark, sf_tiny, "api_responses").filter(
         (F.col("status") == 200) | ~F.col("endpoint").isin(*ingest.HOURLY))
     one = hourly.filter(F.col("endpoint") == endpoint).limit(1).withColumn("status", F.lit(status)).withColumn("body", F.lit(None).cast("string"))
-    responses, written = hourly.unionByName(one), []
+    responses, folder = hourly.unionByName(one), str(tmp_path)
     monkeypatch.setattr(loads, "read_responses", lambda *_: responses)
-    write = loads._write
-    monkeypatch.setattr(loads, "_write", lambda df, path, *a: written.append(path) or write(df, path, *a))
-    assert loads.hourly_lead_load(spark, sf_tiny).count() > 0
-    assert bool(written) == wrote and any("/state/" in p for p in written) == state
-    written.clear()
-    loads.message_history_load(spark, sf_tiny)
-    assert any("/state/" in p for p in written) == state
+    assert loads.hourly_lead_load(spark, sf_tiny, folder).count() > 0
+    commit = LastingTable(spark, folder, "raw_leads", ("uid",)).last_commit()
+    assert (commit is not None) == wrote
+    assert (LastingTable(spark, folder, "enrichment_ledger", ("endpoint", "uid")).last_commit() is not None) == state
+    if wrote:
+        assert (int(commit["mark"]) > loads.current_lead_mark(spark, sf_tiny)) == state
+    loads.message_history_load(spark, sf_tiny, folder=folder)
+    messages = LastingTable(spark, folder, "raw_messages", loads.MERGE_KEYS["raw_messages"]).last_commit()
+    assert (messages["mark"] > loads.CHANGED_SINCE) == state
+
 
 
 def test_phones_without_calling_codes(spark):
