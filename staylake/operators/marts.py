@@ -8,7 +8,7 @@ skew-join handling. Aggregations run before joins wherever possible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake import schemas
@@ -45,6 +45,13 @@ FCT_BOOKINGS_COLUMNS = [
     "lead_updated_at", "order_updated_at"]
 
 
+def daily_rate() -> Column:
+    """The rent of a staged order per night."""
+    nights = F.col("total_nights")
+    return F.when((nights != 0) & F.col("rent_gross_amount").isNotNull(),
+                  F.round(F.col("rent_gross_amount") / nights, 2)).cast(MONEY)
+
+
 def fct_bookings(leads: DataFrame, orders: DataFrame, properties: DataFrame,
                  agencies: DataFrame, keep_internal: bool = False) -> DataFrame:
     """Every lead with each of its orders and its property, agency and thread.
@@ -66,8 +73,6 @@ def fct_bookings(leads: DataFrame, orders: DataFrame, properties: DataFrame,
     net = F.coalesce(F.col("rent_net_amount"), zero)
     fees = F.coalesce(F.col("_fees"), zero)
     nights = F.col("total_nights")
-    adr = F.when((nights != 0) & F.col("rent_gross_amount").isNotNull(),
-                 F.round(F.col("rent_gross_amount") / nights, 2))
     guests = (F.coalesce(F.col("adult_count"), F.lit(0)) + F.coalesce(F.col("children_count"), F.lit(0))
               + F.coalesce(F.col("infant_count"), F.lit(0)))
     out = j.select(
@@ -79,7 +84,7 @@ def fct_bookings(leads: DataFrame, orders: DataFrame, properties: DataFrame,
         F.datediff("check_in_date", F.to_date("booked_at")).cast("int").alias("lead_time_days"),
         gross.cast(MONEY).alias("rent_gross"), net.cast(MONEY).alias("rent_net"),
         fees.cast(MONEY).alias("total_fees"), (gross + fees).cast(MONEY).alias("gross_revenue"),
-        adr.cast(MONEY).alias("average_daily_rate"),
+        daily_rate().alias("average_daily_rate"),
         (gross - net).cast(MONEY).alias("channel_commission"),
         "booked_at", F.col("updated_at").alias("lead_updated_at"), "order_updated_at",
         *([F.col("created_at").alias("_lead_created_at"),

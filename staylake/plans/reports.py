@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylake import schemas
 from staylake.functions.times import parse_instant, parse_local_date
-from staylake.operators import guests, reports
+from staylake.operators import guests, rates, reports
 from staylake.operators.keys import latest_per_key
 from staylake.plans.model import RentalModel
 from staylake.session import ensure_utc
@@ -133,3 +133,14 @@ def owner_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = current_rows(m.raw("raw_orders")).join(booked, "lead_uid").select(
         "property_id", "currency", F.from_json("rent", schemas.ORDER_RENT).getField("rentBreakdowns").alias("nights"))
     return reports.owner_statements(orders, m.stg_property_owners, m.stg_owners)
+
+
+def rate_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed rate when each guest booked, and how far the paid rate lies below it."""
+    m = RentalModel(spark, data_dir)
+    return rates.rate_at_booking(rates.booked_rates(m.current_leads, m.stg_orders), rates.listed_rates(m.raw("raw_properties")))
+
+
+def unsellable_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps between unavailable nights, with the nights that the stay limits keep from being sold."""
+    return rates.unsellable_nights(RentalModel(spark, data_dir).stg_calendar)
