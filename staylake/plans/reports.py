@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylake import schemas
 from staylake.functions.times import parse_instant, parse_local_date
-from staylake.operators import guests, rates, reports
+from staylake.operators import guests, linkage, rates, reports
 from staylake.operators.keys import latest_per_key
 from staylake.plans.model import RentalModel
 from staylake.session import ensure_utc
@@ -107,6 +107,18 @@ def guest_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return guests.guest_matching(_all_leads(spark, data_dir))
 
 
+def guest_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of leads that belong to one guest although names, email or phone were mistyped."""
+    return linkage.link_guests(_all_leads(spark, data_dir))[0]
+
+
+def guest_linkage_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What :func:`guest_linkage` learnt: how often values agree for one guest, and how often by chance."""
+    weights = linkage.link_guests(_all_leads(spark, data_dir))[1]
+    return spark.createDataFrame(weights, "field string, level string, one_guest double, by_chance double").withColumn(
+        "weight", F.log2(F.col("one_guest") / F.col("by_chance")))
+
+
 def outstanding_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of booked leads that are not paid exactly, with the arrival date."""
     m = RentalModel(spark, data_dir)
