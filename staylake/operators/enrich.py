@@ -89,16 +89,20 @@ def enriched_ledger(ledger: DataFrame, responses: DataFrame, endpoint: str = "le
     return before.withColumn("newly_added", F.lit(False)).unionByName(fresh)
 
 
-def detail_values(responses: DataFrame, rule: RepairRule) -> DataFrame:
-    """Per record, the field's value in its latest detail response that has a
-    body. Records whose detail lacks the field are left out."""
+def detail_records(responses: DataFrame, rule: RepairRule) -> DataFrame:
+    """``detail_uid, record`` of each record's latest detail response that has a body."""
     latest = latest_per_key(ok_responses(responses, rule.detail), ["parent_key"], [F.col("response_id").desc()])
     body = F.try_parse_json("body")
     record = F.when(has_key(F.col("body"), rule.record_key),
                     F.try_variant_get(body, f"$.{rule.record_key}", "variant")).otherwise(body)
-    return latest.select(F.col("parent_key").alias("detail_uid"),
-                         F.try_variant_get(record, f"$.{rule.detail_field}", "variant").alias("found")).filter(
-        "found is not null")
+    return latest.select(F.col("parent_key").alias("detail_uid"), record.alias("record"))
+
+
+def detail_values(responses: DataFrame, rule: RepairRule) -> DataFrame:
+    """Per record, the field's value in its latest detail response that has a
+    body. Records whose detail lacks the field are left out."""
+    return detail_records(responses, rule).select(
+        "detail_uid", F.try_variant_get("record", f"$.{rule.detail_field}", "variant").alias("found")).filter("found is not null")
 
 
 def repair_fields(records: DataFrame, responses: DataFrame, rule: RepairRule) -> DataFrame:
@@ -129,3 +133,22 @@ def with_repairs(records: DataFrame, responses: DataFrame, rule: RepairRule) ->
 def repair_by_rules(tables: dict[str, DataFrame], responses: DataFrame, rules: Iterable[RepairRule]) -> DataFrame:
     """The repairs of all rules; ``tables`` holds the current records by table name."""
     return reduce(DataFrame.unionByName, [repair_fields(tables[r.table], responses, r) for r in rules])
+
+
+def repair_anew(records: DataFrame, responses: DataFrame, rule: RepairRule) -> DataFrame:
+    """Repair every incomplete record, whatever was repaired before.
+
+    Returns the incomplete records with the field after the repair and an
+    ``outcome``: ``no_detail`` when no detail record was landed, ``repaired``
+    when the field has its id now, ``unassigned`` when it is null, and
+    ``still_incomplete`` otherwise.
+    """
+    broken = records.filter(incomplete(F.col(rule.field), rule.id_path))
+    details = detail_records(responses, rule).filter(F.schema_of_variant("record").startswith("OBJECT")).select(
+        "detail_uid", F.struct(F.try_variant_get("record", f"$.{rule.detail_field}", "variant").alias("value")).alias("detail"))
+    found = F.col("detail.value")
+    new = F.when(found.isNull(), F.col(rule.field)).when(~F.is_variant_null(found), F.to_json(found))
+    has_id = F.get_json_object(rule.field, f"$.{rule.id_path}").isNotNull()
+    return broken.join(details, F.col("uid") == F.col("detail_uid"), "left").withColumn(rule.field, new).withColumn(
+        "outcome", F.when(F.col("detail").isNull(), "no_detail").when(F.col(rule.field).isNull(), "unassigned").when(
+            has_id, "repaired").otherwise("still_incomplete")).drop("detail_uid", "detail")

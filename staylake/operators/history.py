@@ -12,6 +12,9 @@ vanish from the source stay open; every key has exactly one open version.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,3 +116,31 @@ def apply_timestamp_run(history: DataFrame, batch: DataFrame, keys: list[str], u
         "change", F.when(closes, "closed").otherwise("kept")).withColumn(
         "valid_to", F.coalesce("valid_to", "_end")).drop("_end", *[f"_{k}" for k in keys])
     return former.unionByName(opened)
+
+
+def compared_values(columns: list[str]) -> Column:
+    """All compared values as one fingerprint, so that a history needn't keep them."""
+    return F.md5(F.to_json(F.struct(*columns)))
+
+
+def continue_history(history: DataFrame | None, rows: DataFrame, keys: list[str],
+                     replay: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Move a history forward by all rows landed since, of one or many loads.
+
+    ``replay`` builds a history from landed rows. Here it starts from the open
+    version of each key that has new rows, not from the key's first load, and
+    gives what replaying all loads would give. ``history`` keeps the columns of
+    ``rows``, so that an open version can stand for what was landed before it.
+    """
+    if history is None:
+        return replay(rows)
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    new_keys = rows.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    # "" sorts before every load
+    opened = history.filter("valid_to is null").join(new_keys, same, "left_semi").select(rows.columns).withColumn("_load_id", F.lit(""))
+    versions = replay(opened.unionByName(rows))
+    ends = versions.filter("_load_id = ''").select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("valid_to").alias("_end"))
+    still_open = F.col("valid_to").isNull()
+    former = history.join(ends, reduce(Column.__and__, same, still_open), "left").withColumn(
+        "valid_to", F.coalesce("valid_to", "_end")).select(history.columns)
+    return former.unionByName(versions.filter("_load_id <> ''"))

@@ -25,11 +25,8 @@ DEFAULT_MARK = "2020-01-01T00:00:00Z"
 
 # ---------------------------------------------------------------- unwrapping
 
-def unwrap_pages(responses: DataFrame) -> DataFrame:
-    """One row per record of every status-200 response, by endpoint selector.
-
-    ``record_uid`` is the record's ``uid`` when it is a JSON string.
-    """
+def landed_records(responses: DataFrame) -> DataFrame:
+    """``response_id, endpoint, position, rec`` of every status-200 response's records, by endpoint selector."""
     ok = responses.filter((F.col("status") == 200) & F.col("body").isNotNull()
                           & F.col("endpoint").isin(*SELECTORS))
     v = F.try_parse_json(F.col("body"))
@@ -48,7 +45,15 @@ def unwrap_pages(responses: DataFrame) -> DataFrame:
             arr = F.when(F.schema_of_variant(rec).startswith("OBJECT"), F.array(rec))
         cond = F.col("endpoint") == endpoint
         branches = F.when(cond, arr) if branches is None else branches.when(cond, arr)
-    rows = ok.select("response_id", "endpoint", F.posexplode(branches).alias("position", "rec"))
+    return ok.select("response_id", "endpoint", F.posexplode(branches).alias("position", "rec"))
+
+
+def unwrap_pages(responses: DataFrame) -> DataFrame:
+    """One row per record of every status-200 response.
+
+    ``record_uid`` is the record's ``uid`` when it is a JSON string.
+    """
+    rows = landed_records(responses)
     uid = F.try_variant_get(F.col("rec"), "$.uid", "variant")
     return rows.select("response_id", "endpoint", "position", F.when(
         F.schema_of_variant(uid) == "STRING", F.try_variant_get(uid, "$", "string")).alias("record_uid"))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.operators import quality
+from staylake.operators.history import continue_history
+from staylake.plans.history import HISTORIES, KEPT_ONLY, snapshot_promo_codes
 from staylake.plans.model import RentalModel
 from staylake.plans.quality import NOT_NULL_CHECKS, RELATIONSHIPS, UNIQUE_CHECKS
-from staylake.session import run_folder
+from staylake.session import run_folder, written
+from staylake.sources.lasting import ADDED, LastingTable, compared_versions
 
 STAGING_MODELS = [
     "stg_leads", "stg_messages", "stg_orders", "stg_threads", "stg_transactions", "stg_agencies",
@@ -75,3 +80,64 @@ def model_build(spark: SparkSession, data_dir: str, fail_on_test_failure: bool =
                           F.concat_ws(":", "check_type", "model", "column_name").alias("model"),
                           F.col("failures").alias("rows"))
     return summary.unionByName(tests)
+
+
+#: Models that are published for others to read, and their keys.
+PUBLISHED = {
+    "dim_agencies": ("agency_id",), "dim_airbnb_reviews": ("review_id",), "dim_booking_reviews": ("property_id",),
+    "dim_guests": ("guest_id",), "dim_promo_codes": ("promo_code_id",), "dim_properties": ("property_id",),
+    "dim_property_amenities": ("property_id",), "dim_property_policies": ("property_id",),
+    "dim_threads": ("thread_id", "lead_id"), "fct_bookings": ("lead_id", "order_id"), "fct_order_transactions": ("order_id",),
+    "fct_pricing": ("property_id", "date"), "snapshot_bookings": ("lead_id", "valid_from"),
+    "snapshot_pricing": ("property_id", "date", "valid_from"), "snapshot_promo_codes": ("promo_code_id", "valid_from"),
+    "snapshot_properties": ("property_id", "valid_from"),
+}
+
+
+def publish_models(spark: SparkSession, data_dir: str, folder: str, loads_before: str | None = None) -> DataFrame:
+    """Build all models and make them the published ones, over those of the last run.
+
+    Every model is written before the first one is committed, so a build that
+    fails leaves the last publication as it was. Histories continue from the
+    published ones. Returns what changed in each model. Read a published model
+    with :func:`published`.
+    """
+    m = RentalModel(spark, data_dir, loads_before=loads_before)
+    # Guests read the booking fact too: it is computed once.
+    m.fct_bookings_internal = written(m.fct_bookings_internal)
+    ready, changes = [], []
+    for name, keys in PUBLISHED.items():
+        table = LastingTable(spark, folder, name, keys)
+        last, mark = table.last_commit(), None
+        if name in HISTORIES:
+            source, rows_of, key, replay = HISTORIES[name]
+            landed = m.raw(source)
+            mark = landed.agg(F.max("_load_id")).first()[0]
+            if last is not None:
+                landed, mark = landed.filter(F.col("_load_id") > (last["mark"] or "")), max(mark or "", last["mark"] or "")
+            rows = continue_history(table.current(), rows_of(landed), key, replay)
+        elif name == "snapshot_promo_codes":
+            rows = snapshot_promo_codes(spark, data_dir, existing=table.current())
+        else:
+            rows = getattr(m, name)
+        version, stored = table.write_whole(last, rows)
+        former = stored.limit(0) if last is None else table.read(last["version"], last["columns"])
+        columns = [c for c in stored.columns if c not in (*ADDED, *keys, *KEPT_ONLY)]
+        changes.append(compared_versions(former, stored, columns).select(F.lit(name).alias("model"), "*"))
+        ready.append((table, last, version, stored, mark))
+    for table, *commit in ready:
+        table.commit(*commit)
+    return reduce(DataFrame.unionByName, changes)
+
+
+def published(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """A model as it was last published, or None before the first time."""
+    rows = LastingTable(spark, folder, name, PUBLISHED[name]).current()
+    return None if rows is None else rows.drop(*KEPT_ONLY)
+
+
+def model_refresh(spark: SparkSession, data_dir: str, folder: str | None = None, loads_before: str = "1782000000") -> DataFrame:
+    """Publish the models as of an earlier load, then over it those of all loads, and report what changed."""
+    folder = folder or run_folder(spark, "model_refresh")
+    publish_models(spark, data_dir, folder, loads_before)
+    return publish_models(spark, data_dir, folder)

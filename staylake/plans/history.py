@@ -96,3 +96,33 @@ def legacy_property_models(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(model).alias("model"), F.col(key).alias("record_id"), "property_id", "updated_at_utc",
             "valid_from", "valid_to"))
     return out
+
+
+def _by_update_time(rows: DataFrame) -> DataFrame:
+    return history.replay_timestamp_history(rows, ["lead_id"], F.col("updated_at"))
+
+
+def _by_value(*keys: str):
+    return lambda rows: history.replay_check_history(rows, list(keys), ["compared"])
+
+
+def _compared(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.withColumn("compared", history.compared_values([c for c in rows.columns if c not in (*keys, "_load_id")]))
+
+
+#: Histories that grow with the landed loads: the source, its rows as the
+#: history keeps them, their key, and how versions are opened.
+HISTORIES = {
+    "snapshot_bookings": ("raw_leads", lambda rows: rows.select(
+        F.col("uid").alias("lead_id"), F.col("status").alias("lead_status"),
+        parse_instant(F.get_json_object("metadata", "$.updatedUtcDateTime")).alias("updated_at"), "_load_id"), ["lead_id"], _by_update_time),
+    "snapshot_properties": ("raw_properties", lambda rows: _compared(rows, "uid").select(
+        F.col("uid").alias("property_id"), "name", "is_active", "compared", "_load_id"), ["property_id"], _by_value("property_id")),
+    "snapshot_pricing": ("raw_property_calendar", lambda rows: _compared(rows, "property_uid", "date").select(
+        F.col("property_uid").alias("property_id"), F.col("date").alias("landed_date"), parse_date(F.col("date")).alias("date"),
+        F.col("pricing__value").alias("price"), F.col("availability__unavailable").alias("is_unavailable"), "compared", "_load_id"),
+        ["property_id", "landed_date"], _by_value("property_id", "landed_date")),
+}
+
+#: Columns of a kept history that only serve to continue it.
+KEPT_ONLY = ("compared", "landed_date", "_load_id")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylake.functions.times import parse_instant
-from staylake.operators import enrich, ingest, sync
+from staylake.operators import enrich, ingest, record_tables, sync
+from staylake.session import run_folder, written
 from staylake.sources.api import read_responses
 from staylake.sources.tables import current_rows, read_table
 
@@ -156,3 +157,22 @@ def advance_sync_state(spark: SparkSession, data_dir: str, today: str = TODAY) -
     """Sync state with successful fetches moved to ``today``."""
     return sync.advance_sync_state(read_table(spark, data_dir, "sync_state"),
                                    fetch_successes(read_responses(spark, data_dir)), today)
+
+
+def landed_record_tables(spark: SparkSession, data_dir: str, limits: Mapping[str, int] | None = None, folder: str | None = None) -> DataFrame:
+    """Write the records of all landed responses as typed tables and return the tables' columns.
+
+    Each table is a Parquet folder below ``folder``, named like the table; see
+    :func:`staylake.operators.record_tables.values_of` for ``limits``. Column
+    names reach the driver, so limit endpoints whose objects are keyed by ids.
+    """
+    folder = folder or run_folder(spark, "landed_record_tables")
+    values = record_tables.values_of(read_responses(spark, data_dir), limits)
+    columns = written(record_tables.columns_of(values))
+    record_tables.rows_of_tables(values).write.partitionBy("table_name").parquet(f"{folder}/_rows")
+    rows, tables = spark.read.parquet(f"{folder}/_rows"), {}
+    for column in columns.orderBy("column_name").collect():
+        tables.setdefault(column["table_name"], []).append(column)
+    for name, found in tables.items():
+        record_tables.typed_table(rows.filter(F.col("table_name") == name), found).write.parquet(f"{folder}/{name}")
+    return columns

@@ -399,3 +399,27 @@ def account_loads(spark: SparkSession, data_dir: str, folder: str | None = None)
     for table in tables:
         monthly_loads.run_new_loads(table, read_table(spark, data_dir, table.name))
     return reduce(DataFrame.unionByName, [monthly_loads.monthly_report(t) for t in tables if t.last_commit()])
+
+
+def full_lead_repair(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Clear the ledger of repaired leads and repair every incomplete lead anew.
+
+    The repaired leads are merged first, then the new ledger replaces the old
+    one, so a run that fails between the two is repeated whole. Entries of other
+    endpoints stay in the ledger.
+    """
+    ensure_utc(spark)
+    folder = folder or run_folder(spark, "full_lead_repair")
+    (rule,) = enrich.REPAIR_RULES
+    table, start = landed_table(spark, data_dir, folder, "raw_leads")
+    leads = start if table.last_commit() is None else table.current()
+    ledger = LastingTable(spark, folder, "enrichment_ledger", ("endpoint", "uid"))
+    old = written((read_table(spark, data_dir, "enrichment_ledger") if ledger.last_commit() is None else ledger.current()).select(
+        "endpoint", "uid").distinct())
+    repaired = written(enrich.repair_anew(leads, read_responses(spark, data_dir), rule))
+    last = table.last_commit()
+    table.merge(repaired.drop("outcome"), last and last["mark"], start)
+    known = repaired.filter("outcome <> 'no_detail'").select(F.lit(rule.detail).alias("endpoint"), "uid")
+    ledger.replace(old.filter(F.col("endpoint") != rule.detail).unionByName(known).distinct())
+    before = old.filter(F.col("endpoint") == rule.detail).select("uid", F.lit(True).alias("listed"))
+    return repaired.join(before, "uid", "left").select("uid", "outcome", F.coalesce("listed", F.lit(False)).alias("was_in_ledger"))

@@ -22,18 +22,23 @@ class RentalModel:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, *, as_of: str = staging.DEFAULT_AS_OF,
-                 blocked_email_text: str = DEFAULT_BLOCKED_EMAIL_TEXT):
+                 blocked_email_text: str = DEFAULT_BLOCKED_EMAIL_TEXT, loads_before: str | None = None):
+        """``loads_before`` leaves out what was landed in that load or later."""
         ensure_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.blocked = blocked_email_text
+        self.loads_before = loads_before
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         """A landed table, read once per model (the footer read is not free)."""
         if name not in self._raw:
-            self._raw[name] = read_table(self.spark, self.data_dir, name)
+            rows = read_table(self.spark, self.data_dir, name)
+            if self.loads_before is not None and name.startswith("raw_"):
+                rows = rows.filter(F.col("_load_id") < self.loads_before)
+            self._raw[name] = rows
         return self._raw[name]
 
     @cached_property
