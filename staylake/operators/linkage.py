@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylake.session import written
@@ -33,7 +33,8 @@ def profiles_of(leads: DataFrame) -> DataFrame:
     """Each distinct contact once, with a number and how common its values are."""
     people = written(leads.groupBy(*FIELDS).agg(F.min("uid").alias("profile")).filter("email is not null or phone is not null"))
     for field in FIELDS:
-        people = people.withColumn(f"{field}_uses", F.when(F.col(field).isNotNull(), F.count("*").over(Window.partitionBy(field))))
+        uses = people.filter(F.col(field).isNotNull()).groupBy(field).agg(F.count("*").alias(f"{field}_uses"))
+        people = people.join(uses, field, "left")
     return written(people)
 
 
