@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylake import schemas
 from staylake.functions.times import parse_instant, parse_local_date
-from staylake.operators import guests, linkage, rates, reports
+from staylake.operators import guests, linkage, rates, reports, topics
 from staylake.operators.keys import latest_per_key
 from staylake.plans.model import RentalModel
 from staylake.session import ensure_utc
@@ -156,3 +156,12 @@ def rate_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsellable_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps between unavailable nights, with the nights that the stay limits keep from being sold."""
     return rates.unsellable_nights(RentalModel(spark, data_dir).stg_calendar)
+
+
+def message_thread_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What guests ask about per property and month, over the live and the archived messages."""
+    ensure_utc(spark)
+    columns = ["lead_uid", "sender_type", "created_utc_date_time", "content"]
+    live, archived = (read_table(spark, data_dir, t).select(*columns) for t in ("raw_messages", "raw_messages_archive"))
+    leads = topics.lead_properties(*[read_table(spark, data_dir, t) for t in ("raw_leads", "raw_leads_archive")])
+    return topics.message_thread_topics(live.unionByName(archived), leads)
