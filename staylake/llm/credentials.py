@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -151,6 +152,10 @@ def labelled_tokens(count: int = 200, seed: int = 3) -> tuple[list[str], list[st
               lambda: some(large, draw.randint(2, 4)) + name() + name() + name(), lambda: word() + name() + some(large, draw.randint(2, 4)) + name(),
               lambda: "-".join(name() for _ in range(3)), lambda: "/" + "/".join(draw.choice([word, name])() for _ in range(4)),
               lambda: word() + word() + word(), lambda: "_".join(name() for _ in range(3)), lambda: draw.choice("-=_/+") * draw.randint(16, 40)]
+    # Identifiers that are random but public: UUIDs, and pages whose address ends in a short id.
+    hexes = digits + "abcdef"
+    plain += [lambda: "-".join(some(hexes, n) for n in (8, 4, 4, 4, 12)), lambda: "-".join(some(hexes.upper(), n) for n in (8, 4, 4, 4, 12)),
+              lambda: "/".join(word() for _ in range(draw.randint(1, 3))) + "/" + some(small + large + digits, draw.randint(6, 12))]
     return [f() for f in secrets for _ in range(count)], [f() for f in plain for _ in range(count)]
 
 
@@ -167,6 +172,19 @@ def token_score(token: str, secret: Automaton, plain: Automaton) -> float:
     return (secret.likelihood(symbols) - plain.likelihood(symbols)) / len(token)
 
 
+def finder(least_score: float) -> Callable[[str], tuple[list, list]]:
+    """A function from a text to the spans of the patterns, and to all spans by start."""
+    secret, plain = grammars()
+
+    def spans(text: str) -> tuple[list, list]:
+        base = patterned(text)
+        more = [("learnt", *m.span()) for m in _CANDIDATE.finditer(text)
+                if token_score(m[0], secret, plain) >= least_score]
+        return base, sorted(base + apart(more, base), key=in_order)
+
+    return spans
+
+
 def find_secrets(docs: DataFrame, least_score: float = 0.15, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Secrets in each whole text.
 
@@ -174,16 +192,13 @@ def find_secrets(docs: DataFrame, least_score: float = 0.15, keep: tuple[str, ..
     each kind (``n_assign, n_access, n_hex``), a digest of those spans
     (``base_sha256``), and ``spans``: all spans as ``kind:start:end`` by start,
     in characters, the end excluded. Tokens that the learnt grammar adds have
-    the kind ``learnt`` and never overlap those of the patterns. Null and empty
-    texts have none.
+    the kind ``learnt``, 16 characters or more, and never overlap those of the
+    patterns. Null and empty texts have none.
     """
-    secret, plain = grammars()
+    secrets_of = finder(least_score)
 
     def found(text: str) -> tuple:
-        base = patterned(text)
-        more = [("learnt", *m.span()) for m in _CANDIDATE.finditer(text)
-                if token_score(m[0], secret, plain) >= least_score]
-        every = sorted(base + apart(more, base), key=in_order)
+        base, every = secrets_of(text)
         return *(sum(s[0] == k for s in base) for k in KINDS), digest(base), joined(every)
 
     def kernel():
@@ -192,22 +207,29 @@ def find_secrets(docs: DataFrame, least_score: float = 0.15, keep: tuple[str, ..
     return map_texts(docs, kernel, "n_assign long, n_access long, n_hex long, base_sha256 string, spans string", keep=keep)
 
 
-def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+def masked(text: str, spans: list, mask: str) -> str:
+    """The text with ``mask`` for each run of overlapping spans, given by start."""
+    pieces, at = [], 0
+    for _, start, end in spans:
+        if start >= at:
+            pieces += [text[at:start], mask]
+        at = max(at, end)
+    return "".join(pieces) + text[at:]
+
+
+def redacted(docs: DataFrame, mask: str = "[secret]", least_score: float = 0.15) -> DataFrame:
     """The documents with every secret replaced by ``mask``, all columns kept.
 
-    Overlapping spans are replaced once. A null text stays null.
+    Overlapping spans are replaced once. A null text stays null. Time grows in
+    proportion to a text, however many secrets it holds.
     """
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    found = find_secrets(docs.select(F.struct(*columns).alias("document"), "text"), keep=("document",))
-    text = F.col("document.text")
-    spans = F.transform(F.filter(F.split("spans", ","), lambda s: s != ""), lambda s: F.struct(
-        F.split(s, ":")[1].cast("int").alias("start"), F.split(s, ":")[2].cast("int").alias("end")))
-    # Goes through the spans by start; "at" is the end of what is already copied.
-    masked = F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), lambda done, s: F.struct(
-        F.when(s.start < done.at, done.text).otherwise(F.concat(
-            done.text, text.substr(done.at + 1, s.start - done.at), F.lit(mask))).alias("text"),
-        F.greatest(done.at, s.end).alias("at")))
-    rest = text.substr(masked.at + 1, F.length(text))
-    clean = F.when(F.col("spans") == "", text).otherwise(F.concat(masked.text, rest))
-    return found.withColumn("clean text", clean).select(*[
-        F.col("clean text").alias(c) if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(F.col("text").isNull().alias("has no text"), *others).alias("document"), "text")
+    secrets_of = finder(least_score)
+
+    def kernel():
+        return lambda texts: [pa.array([masked(t, secrets_of(t)[1], mask) for t in texts.to_pylist()], pa.string())]
+
+    clean = F.when(~F.col("document.`has no text`"), F.col("clean"))
+    return map_texts(rows, kernel, "clean string", keep=("document",)).select(*[
+        clean.alias(c) if c == "text" else F.col(f"document.`{c}`") for c in docs.columns])

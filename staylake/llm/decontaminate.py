@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from staylake.session import written
 
-#: Benchmark sequences that are broadcast at most (about 16 bytes each).
-#: Beyond it Spark chooses the join by size.
-BROADCAST_ROWS = 2_000_000
+#: Bytes of benchmark sequences that are broadcast at most. Beyond it Spark
+#: chooses the join by size.
+BROADCAST_BYTES = 128 << 20
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -30,10 +30,15 @@ def normal_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(lowered, F.lit("")), _SEPARATORS), "")
 
 
-def windows_of(words: Column, size: Column) -> Column:
-    """``pos`` (from 0) and ``window`` of every ``size`` consecutive words."""
-    return F.transform(F.sequence(F.lit(0), F.size(words) - size), lambda i: F.struct(
-        i.alias("pos"), F.slice(words, i + 1, size).alias("window")))
+def windows_of(rows: DataFrame, words: str, size: Column, *keep: str) -> DataFrame:
+    """``keep, pos, window`` of every ``size`` consecutive words; ``pos`` counts from 0.
+
+    A row is cut at one position at a time, so a text's windows are never in
+    memory together.
+    """
+    starts = F.explode(F.sequence(F.lit(0), F.size(words) - size)).alias("pos")
+    cut = rows.filter(F.size(words) >= size).select(*keep, F.col(words).alias("all words"), size.alias("length"), starts)
+    return cut.select(*keep, "pos", F.slice("all words", F.col("pos") + 1, F.col("length")).alias("window"))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -41,8 +46,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"),
                              normal_words(F.col("text")).alias("words")).filter(F.size("words") > 0)
     size = F.least(F.size("words"), F.lit(window))
-    return items.select("item_id", F.explode(windows_of(F.col("words"), size)).alias("w")).select(
-        "item_id", F.col("w.window").alias("window")).distinct()
+    return windows_of(items, "words", size, "item_id").drop("pos").distinct()
 
 
 def passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -55,8 +59,7 @@ def passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFra
     known = benchmark_windows(benchmark, window).persist()
     sizes = [r[0] for r in known.select(F.size("window")).distinct().collect()]
     block = (min(sizes, default=window) + 1) // 2
-    grams = known.select(F.explode(windows_of(F.col("window"), F.lit(block))).alias("w")).select(
-        F.xxhash64("w.window").alias("gram")).distinct()
+    grams = windows_of(known, "window", F.lit(block)).select(F.xxhash64("window").alias("gram")).distinct()
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     words = texts.select("doc_id", "text_key", normal_words(F.col("text")).alias("words"))
 
@@ -66,20 +69,18 @@ def passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFra
 
     scanned = words.filter(F.size("words") >= block).select(
         "doc_id", "text_key", F.explode(block_hashes(F.col("words"))).alias("gram"))
-    suspects = scanned.join(bounded_broadcast(grams), "gram", "left_semi").select("doc_id", "text_key").distinct()
+    suspects = scanned.join(bounded_broadcast(grams, F.lit(32)), "gram", "left_semi").select("doc_id", "text_key").distinct()
     compared = matching(texts, suspects, "left_semi").select(
         "doc_id", "text_key", normal_words(F.col("text")).alias("words"))
-    found = compared.select("doc_id", "text_key", "words", F.explode(
-        F.array(*[F.lit(s) for s in sorted(sizes)] or [F.lit(window)])).alias("size")).filter(
-        F.size("words") >= F.col("size")).select(
-        "doc_id", "text_key", "size", F.explode(windows_of(F.col("words"), F.col("size"))).alias("w"))
-    return found.select("doc_id", "text_key", F.col("w.pos").alias("pos"), "size", F.col("w.window").alias("window")).join(
-        bounded_broadcast(known), "window").drop("window")
+    sized = compared.select("*", F.explode(F.array(*[F.lit(s) for s in sorted(sizes)] or [F.lit(window)])).alias("size"))
+    found = windows_of(sized, "words", F.col("size"), "doc_id", "text_key", "size")
+    row_bytes = F.octet_length(F.array_join("window", "")) + 16 * F.size("window") + 64
+    return found.join(bounded_broadcast(known, row_bytes), "window").drop("window")
 
 
-def bounded_broadcast(rows: DataFrame) -> DataFrame:
-    """Broadcast rows of a small table after counting them."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def bounded_broadcast(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """Broadcast rows of a small table after adding up their bytes."""
+    return F.broadcast(rows) if (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES else rows
 
 
 def matching(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -107,13 +108,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return matching(matching(counted, hits, "left"), items, "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"),
-        F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
+        F.coalesce(F.array_size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents that hold no benchmark window, all columns kept."""
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct(*columns).alias("document"))
     return matching(keyed, passages(docs, benchmark, window).select("doc_id", "text_key").distinct(),
-                    "left_anti").select(*[f"`{c}`" for c in docs.columns])
+                    "left_anti").select("document.*")
