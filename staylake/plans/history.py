@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylake.functions.times import parse_date, parse_instant
-from staylake.operators import history, ingest, legacy
+from staylake.functions.times import load_instant, parse_date, parse_instant
+from staylake.operators import beliefs, history, ingest, legacy
 from staylake.operators.keys import latest_per_key
 from staylake.plans.model import RentalModel
 from staylake.session import ensure_utc, run_folder
 from staylake.sources.api import read_responses
+from staylake.sources.lasting import LastingTable
 from staylake.sources.tables import read_table
 
 RUN_AS_OF = "2026-07-01T00:00:00Z"
@@ -72,6 +73,31 @@ def booking_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def bookings_as_known(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Which status a lead had at any time, as believed at any other time.
+
+    ``folder`` keeps the history. A later call applies what was landed since to
+    what is still believed; earlier loads aren't read. A first call stores all
+    loads but the newest, and then applies that one.
+    """
+    ensure_utc(spark)
+    table = LastingTable(spark, folder or run_folder(spark, "bookings_as_known"), "bookings_as_known", ("lead_id", "valid_from", "known_from"))
+    rows = read_table(spark, data_dir, "raw_leads").select(
+        F.col("uid").alias("lead_id"), "status", parse_instant(F.get_json_object("metadata", "$.updatedUtcDateTime")).alias("valid_from"),
+        load_instant(F.col("_load_id")).alias("known_from"), F.col("_load_id").alias("load")).filter("valid_from is not null and known_from is not null")
+    newest = rows.agg(F.max("known_from").cast("long").cast("string")).first()[0]
+    last = table.last_commit()
+    known = F.col("known_from").cast("long")
+    if last is None:
+        before = rows.filter(known < F.lit(newest).cast("long"))
+        table.merge(beliefs.beliefs(before, "lead_id", "status"), before.agg(F.max(known).cast("string")).first()[0])
+        last = table.last_commit()
+    if newest is not None and int(newest) > int(last["mark"] or -1):
+        arrived = rows.filter(known > int(last["mark"] or -1))
+        table.merge(beliefs.belief_changes(table.current(), arrived, "lead_id", "status"), newest)
+    return table.current().select("lead_id", "status", "valid_from", "valid_to", "known_from", "known_to")
+
+
 def legacy_property_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the listing fees, photos, rooms and rate multipliers.
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylake import schemas
 from staylake.functions.times import parse_instant, parse_local_date
-from staylake.operators import guests, linkage, rates, reports, topics
+from staylake.operators import guests, linkage, nearby, pace, rates, reports, staging, topics
 from staylake.operators.keys import latest_per_key
 from staylake.plans.model import RentalModel
-from staylake.session import ensure_utc
+from staylake.session import ensure_utc, run_folder
 from staylake.sources.api import records
-from staylake.sources.tables import current_rows, read_table
+from staylake.sources.tables import current_rows, read_if_present, read_table
 
 
 def recent_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +165,44 @@ def message_thread_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     live, archived = (read_table(spark, data_dir, t).select(*columns) for t in ("raw_messages", "raw_messages_archive"))
     leads = topics.lead_properties(*[read_table(spark, data_dir, t) for t in ("raw_leads", "raw_leads_archive")])
     return topics.message_thread_topics(live.unionByName(archived), leads)
+
+
+def nearby_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each property's daily rate against its ten nearest comparable ones."""
+    ensure_utc(spark)
+    return nearby.nearby_rates(nearby.located_properties(staging.parsed_properties(read_table(spark, data_dir, "raw_properties"))))
+
+
+def booking_pace(spark: SparkSession, data_dir: str, as_of: str = staging.DEFAULT_AS_OF) -> DataFrame:
+    """Nights on the books 0 to 180 days before each stay month, beside the year before."""
+    ensure_utc(spark)
+    return pace.booking_pace(pace.lead_states(*[read_table(spark, data_dir, t) for t in ("raw_leads", "raw_leads_archive")]), as_of)
+
+
+def guests_by_period(spark: SparkSession, data_dir: str, until: str = "2026-06-30", folder: str | None = None,
+                     since: str | None = None) -> DataFrame:
+    """Distinct guests and the median nightly rate over 30, 90 and 365 days up to each month's end.
+
+    ``folder`` keeps one summary per day and currency. A later call adds the
+    days after the last stored one, and answers all periods from the summaries.
+    Stored days aren't read again, so bookings of theirs that land or change
+    later need ``since``: days from that date on are then summarised anew.
+    """
+    folder = (folder or run_folder(spark, "guests_by_period")).rstrip("/")
+    m = RentalModel(spark, data_dir)
+    runs = read_if_present(spark, f"{folder}/runs")
+    last = None if runs is None else runs.agg(F.max("run").alias("run"), F.date_add(F.max("last_day"), 1).alias("next")).first()
+    run, start = (0, "0001-01-01") if last is None else (last["run"] + 1, since or str(last["next"]))
+    booked = m.fct_bookings.filter("lead_status = 'BOOKED' and booked_at is not null").select(
+        F.to_date("booked_at").alias("day"), "order_id", "guest_id", F.col("average_daily_rate").cast("double").alias("rate"))
+    new = booked.filter(F.col("day") >= F.lit(start).cast("date")).join(m.stg_orders.select("order_id", "currency"), "order_id", "left")
+    pace.daily_summaries(new).write.mode("overwrite").parquet(f"{folder}/days/run={run}")
+    # The log is written last: a run counts once it is there.
+    days = spark.read.parquet(f"{folder}/days/run={run}")
+    days.agg(F.coalesce(F.max("day"), F.date_sub(F.lit(start).cast("date"), 1)).alias("last_day")).select(
+        F.lit(run).alias("run"), F.lit(start).cast("date").alias("first_day"), "last_day").write.mode("append").parquet(f"{folder}/runs")
+    # A run's days count up to the first day that a later run summarised.
+    later = Window.orderBy(F.col("run").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    valid = spark.read.parquet(f"{folder}/runs").select("run", F.min("first_day").over(later).alias("replaced_from"))
+    return pace.guests_by_period(spark.read.parquet(f"{folder}/days").join(valid, "run").filter(
+        "replaced_from is null or day < replaced_from"), until)
