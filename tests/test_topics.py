@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import json
 import math
+import random
+import time
 from collections import defaultdict
 
 import pytest
@@ -63,3 +66,31 @@ def test_planted_topics_come_first(spark):
     first = max(found, key=lambda r: r.score)
     assert first.property_id == "a" and "pool heating" in {r.phrase for r in found if r.score == first.score}
     assert not any(r.phrase == "hello dear" for r in found)
+
+
+def chatter(spark, lengths: dict):
+    """Made-up guest messages of random words, with the property of each lead; lengths by lead."""
+    draw = random.Random(5)
+    texts = [(lead, " ".join(draw.choices(["pool", "heating", "late", "check", "out", "dog", "key"], k=n))) for lead, n in lengths.items()]
+    messages = spark.createDataFrame([(lead, "GUEST", "2026-03-05T10:00:00Z", json.dumps({"text": text})) for lead, text in texts],
+                                     "lead_uid string, sender_type string, created_utc_date_time string, content string")
+    home = {lead: lead[0] for lead in lengths}
+    return messages, spark.createDataFrame(list(home.items()), "lead_uid string, property_id string"), texts, home
+
+
+def test_time_grows_with_the_length_of_a_message(spark):
+    messages, leads, texts, home = chatter(spark, {f"{house}{i}": 30_000 if house == "a" else 5 for house in "ab" for i in range(4)})
+    start = time.monotonic()
+    got = topics.message_thread_topics(messages, leads).collect()
+    assert time.monotonic() - start < 60
+    assert {(r.property_id, r.month, r.phrase): (r.leads, r.score) for r in got} == topics_of(
+        [(lead, datetime.date(2026, 3, 1), text) for lead, text in texts], home)
+
+
+def test_places_with_much_text_are_dealt_over_tasks(spark, monkeypatch):
+    messages, leads, texts, home = chatter(spark, {f"{house}{i}": 3 + i % 9 for house in "abc" for i in range(30)})
+    monkeypatch.setattr(topics, "PORTION", 200)
+    monkeypatch.setattr(topics, "BROADCAST_PAIRS", 0)
+    got = topics.message_thread_topics(messages.union(messages), leads).collect()
+    expected = topics_of([(lead, datetime.date(2026, 3, 1), text) for lead, text in texts], home)
+    assert expected and {(r.property_id, r.month, r.phrase): (r.leads, r.score) for r in got} == expected
